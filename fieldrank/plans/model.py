@@ -71,15 +71,16 @@ def order_pipeline(features: list[str] = FEATURES, n_trees: int = N_TREES, max_d
 def fit(train: DataFrame, features: list[str] = FEATURES, **params) -> PipelineModel:
     """Fit the pipeline on labelled rows.
 
-    Rows are hash-partitioned by key and sorted inside each partition first,
-    so the trees (whose split candidates come from a per-partition sample)
-    do not depend on how the input happened to be partitioned. The input is
+    Rows are hash-partitioned by key into one partition per core and sorted
+    inside each partition first, so the trees (whose split candidates come
+    from a per-partition sample) do not depend on how the input happened to be
+    partitioned, and each boosting pass runs one task per core. The input is
     persisted for the boosting passes, and tree state is checkpointed every ten
     iterations into the shared checkpoint folder.
     """
     spark = train.sparkSession
     checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = spark.sparkContext.defaultParallelism
     data = (train.select(*KEY_COLUMNS, *features, F.col(LABEL).cast("double").alias(LABEL))
             .repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS)
             .persist(StorageLevel.MEMORY_AND_DISK))
