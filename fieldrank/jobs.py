@@ -24,7 +24,7 @@ from fieldrank.plans import features as fx
 from fieldrank.plans import model as order_model_lib
 from fieldrank.plans import refresh, reports
 from fieldrank.plans.features import DEFAULT_AS_OF, LABEL
-from fieldrank.session import job_dir
+from fieldrank.session import checkpoint_root, job_dir
 from fieldrank.sources import ingest
 from fieldrank.sources.feeds import Feeds
 from fieldrank.sources.sinks import export_csv, write_table
@@ -100,7 +100,7 @@ def training_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def district_weather_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return signals.weather_snapshot(signals.latest_weather(f.weather), DEFAULT_AS_OF)
+    return signals.weather_snapshot(signals.latest_weather(f.weather, signals.SIGNAL_VALUES), DEFAULT_AS_OF)
 
 
 def district_pest_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def pest_activity_recent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_weather_7d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing seven-day weather for every district-day the feed has a reading for."""
-    wx = signals.rolling_weather(signals.latest_weather(Feeds(spark, source_dir).weather))
+    wx = signals.rolling_weather(signals.latest_weather(Feeds(spark, source_dir).weather, signals.SIGNAL_VALUES))
     return wx.where(F.col("has_weather")).select("district", "date", "rain_7d_mm", "humidity_7d_pct", "n_days")
 
 
@@ -307,7 +307,10 @@ def top_visits_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ranked_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ranked_retailers(scored_snapshot(spark, source_dir))
+    """Full ranking; the ranking passes over the scores several times, so they are
+    checkpointed once instead of re-scoring every retailer on each pass."""
+    checkpoint_root(spark)
+    return reports.ranked_retailers(scored_snapshot(spark, source_dir).checkpoint())
 
 
 def plan_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

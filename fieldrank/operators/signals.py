@@ -38,21 +38,23 @@ def lit_date(d: DateLike) -> Column:
 # Feed resolution
 # ---------------------------------------------------------------------------
 
-def latest_weather(weather: DataFrame) -> DataFrame:
+WEATHER_VALUES = ("rainfall_mm", "temp_c", "humidity_pct")
+# The readings that feed rain and humidity signals.
+SIGNAL_VALUES = ("rainfall_mm", "humidity_pct")
+
+
+def latest_weather(weather: DataFrame, values: tuple[str, ...] = WEATHER_VALUES) -> DataFrame:
     """One reading per (district, date): the latest received, NaN as null.
 
     Rows equal in (date, district, received_at) are copies, so taking the
-    maximum struct led by received_at picks a unique row in any order.
+    maximum struct led by received_at picks a unique row in any order. Only
+    the ``values`` columns are carried, so the scan reads nothing else.
     """
     latest = (weather
-              .select("date", "district", "received_at",
-                      nan_to_null("rainfall_mm").alias("rainfall_mm"),
-                      nan_to_null("temp_c").alias("temp_c"),
-                      nan_to_null("humidity_pct").alias("humidity_pct"))
+              .select("date", "district", "received_at", *[nan_to_null(v).alias(v) for v in values])
               .groupBy("district", "date")
-              .agg(F.max(F.struct("received_at", "rainfall_mm", "temp_c", "humidity_pct")).alias("r")))
-    return latest.select("date", "district", "r.rainfall_mm", "r.temp_c", "r.humidity_pct",
-                         "r.received_at")
+              .agg(F.max(F.struct("received_at", *values)).alias("r")))
+    return latest.select("date", "district", *[f"r.{v}" for v in values], "r.received_at")
 
 
 def distinct_ndvi(ndvi: DataFrame) -> DataFrame:

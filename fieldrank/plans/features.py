@@ -85,7 +85,7 @@ def today_features(retailers: DataFrame, weather: DataFrame, ndvi: DataFrame,
     dated on or after as_of - 14 (0 without), recency from the master, NDVI
     from the district's latest non-null reading (0.3 without).
     """
-    readings = signals.latest_weather(weather)
+    readings = signals.latest_weather(weather, signals.SIGNAL_VALUES)
     wx = signals.weather_snapshot(readings, as_of).drop("n_readings")
     pp = signals.pest_pressure_snapshot(pests, as_of)
     veg = signals.latest_ndvi(ndvi).select("district", "ndvi")
@@ -144,7 +144,7 @@ def point_in_time_features(retailers: DataFrame, visits: DataFrame, weather: Dat
     ``require_weather`` only days whose district has a reading dated d remain.
     Nothing dated after d changes d's features.
     """
-    readings = signals.latest_weather(weather)
+    readings = signals.latest_weather(weather, signals.SIGNAL_VALUES)
     wx = signals.rolling_weather(readings, start=start, end=end).drop("n_days")
     pp = signals.pest_pressure_daily(pests, start, end)
     panel = retailer_days(retailers, visits, start, end, days)
@@ -256,7 +256,7 @@ def district_day_signals(retailers: DataFrame, weather: DataFrame, ndvi: DataFra
                          days: int = TRAINING_DAYS) -> DataFrame:
     """The reusable district-day table of point-in-time regional signals for the training range."""
     start, end = training_range(as_of, days)
-    readings = signals.latest_weather(weather)
+    readings = signals.latest_weather(weather, signals.SIGNAL_VALUES)
     return signals.district_day_signals(retailers.select("district"), readings, ndvi, pests, start, end)
 
 

@@ -127,7 +127,11 @@ def load(spark: SparkSession, path: str) -> OrderModel:
         raise AnalysisException(f"no model metadata under {path}")
     pipeline = PipelineModel.load(f"{path}/pipeline")
     meta = meta_row.asDict()
-    return OrderModel(pipeline, list(meta["features"]), meta)
+    features = list(meta["features"])
+    assembled = pipeline.stages[1].getInputCols()
+    if assembled != [f"_x_{f}" for f in features]:
+        raise ValueError(f"saved feature order {features} does not match the pipeline {assembled}")
+    return OrderModel(pipeline, features, meta)
 
 
 def train_and_save(training_features: DataFrame, path: str, importance_path: str | None = None,
