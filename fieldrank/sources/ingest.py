@@ -8,7 +8,7 @@ business of the reports that need them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrank.functions import encoding
@@ -18,12 +18,18 @@ from fieldrank.sources.sinks import write_table
 
 
 def checked_master(retailers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the master into rows with a unique non-null retailer_id and the rest."""
-    keyed = retailers.where(F.col("retailer_id").isNotNull())
-    counted = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("retailer_id")))
-    clean = counted.where(F.col("_n") == 1).drop("_n")
-    rejected = (counted.where(F.col("_n") > 1).drop("_n")
-                .unionByName(retailers.where(F.col("retailer_id").isNull())))
+    """Split the master into rows with a unique non-null retailer_id and the rest.
+
+    Ids are counted with a map-side-combined aggregation and the rows are then
+    matched against the ids seen once, so even an id repeated across a large
+    share of the rows never gathers in one task (adaptive execution splits a
+    skewed join partition).
+    """
+    unique_ids = (retailers.where(F.col("retailer_id").isNotNull())
+                  .groupBy("retailer_id").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") == 1).select("retailer_id"))
+    clean = retailers.join(unique_ids, "retailer_id", "left_semi").select(*retailers.columns)
+    rejected = retailers.join(unique_ids, "retailer_id", "left_anti").select(*retailers.columns)
     return clean, rejected
 
 

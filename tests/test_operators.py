@@ -184,3 +184,29 @@ def test_month_parsing(spark):
     got = [r[0] for r in df.select(encoding.month_start("month")).collect()]
     march = dt.date(2026, 3, 1)
     assert got == [march, march, march, march, None, None, None, None, None]
+
+
+def test_master_check_quarantines_null_and_repeated_ids(spark):
+    from fieldrank.sources.ingest import checked_master
+    # Made-up master rows: one clean id, one repeated id, one missing id.
+    rows = [("R1", "a"), ("R2", "b"), ("R2", "c"), (None, "d")]
+    df = spark.createDataFrame(rows, "retailer_id string, retailer_name string")
+    clean, rejected = checked_master(df)
+    assert sorted(r["retailer_name"] for r in clean.collect()) == ["a"]
+    assert sorted(r["retailer_name"] for r in rejected.collect()) == ["b", "c", "d"]
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_approx_coverage_within_five_percent(spark, request, dataset):
+    from fieldrank import jobs
+    source = request.getfixturevalue(dataset)
+    approx = {r["state"]: r for r in jobs.approx_coverage_counts(spark, source).collect()}
+    exact = {r["state"]: r for r in spark.read.parquet(f"{source}/retailers.parquet").groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("district").alias("d"),
+        F.count_distinct("retailer_id").alias("r")).collect()}
+    assert approx.keys() == exact.keys()
+    for state, e in exact.items():
+        a = approx[state]
+        assert a["retailers"] == e["n"]
+        assert abs(a["districts_approx"] - e["d"]) <= 0.05 * e["d"]
+        assert abs(a["retailers_approx"] - e["r"]) <= 0.05 * e["r"]
