@@ -298,6 +298,18 @@ def daily_visit_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(plan, job_dir(spark, source_dir, "plans", f"as_of={DEFAULT_AS_OF}"))
 
 
+def plan_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's plan as display cards (title, place, crop-tier-sales line, score label, chips)."""
+    plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir))
+    return reports.plan_cards(plan, Feeds(spark, source_dir).retailers, DEFAULT_AS_OF)
+
+
+def pipeline_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retailers tracked, districts covered and the saved model's holdout AUC."""
+    model = order_model(spark, source_dir)
+    return reports.pipeline_health(Feeds(spark, source_dir).retailers, model.meta.get("holdout_auc"))
+
+
 def baseline_visit_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.baseline_visit_plan(today_features(spark, source_dir))
 

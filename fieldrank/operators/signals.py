@@ -74,14 +74,18 @@ def pressure_reports(pests: DataFrame) -> DataFrame:
 # Serving snapshots (one row per district, as the daily plan computes them)
 # ---------------------------------------------------------------------------
 
+def lookback(df: DataFrame, col: str, as_of: DateLike, days: int) -> DataFrame:
+    """Rows with ``col`` on or after as_of - days; later rows are kept (no upper bound)."""
+    return df.where(F.col(col) >= F.date_sub(lit_date(as_of), days))
+
+
 def weather_snapshot(readings: DataFrame, as_of: DateLike, lookback_days: int = 7) -> DataFrame:
     """Per district: rain total and mean humidity of readings dated on or after as_of - lookback.
 
     There is deliberately no upper bound: the daily plan counts readings dated
     after as_of too. Rain is 0 when all readings are null; humidity is null.
     """
-    since = F.date_sub(lit_date(as_of), lookback_days)
-    return (readings.where(F.col("date") >= since)
+    return (lookback(readings, "date", as_of, lookback_days)
             .groupBy("district")
             .agg(F.coalesce(exact.exact_sum("rainfall_mm"), F.lit(0)).cast("double").alias("recent_rain_7d_mm"),
                  exact.exact_mean("humidity_pct").cast("double").alias("recent_humidity_pct"),
@@ -90,8 +94,7 @@ def weather_snapshot(readings: DataFrame, as_of: DateLike, lookback_days: int =
 
 def pest_pressure_snapshot(pests: DataFrame, as_of: DateLike, lookback_days: int = 14) -> DataFrame:
     """Per district: medium or high reports dated on or after as_of - lookback (no upper bound)."""
-    since = F.date_sub(lit_date(as_of), lookback_days)
-    return (pressure_reports(pests).where(F.col("report_date") >= since)
+    return (lookback(pressure_reports(pests), "report_date", as_of, lookback_days)
             .groupBy("district")
             .agg(F.count(F.lit(1)).alias("pest_pressure_14d")))
 
@@ -106,9 +109,8 @@ def latest_ndvi(ndvi: DataFrame) -> DataFrame:
 
 def pest_activity(pests: DataFrame, as_of: DateLike, lookback_days: int = 14) -> DataFrame:
     """Reports of every severity dated on or after as_of - lookback, counted by (district, pest, severity)."""
-    since = F.date_sub(lit_date(as_of), lookback_days)
-    return (pests.where((F.col("report_date") >= since)
-                        & F.col("pest").isNotNull() & F.col("severity").isNotNull())
+    recent = lookback(pests, "report_date", as_of, lookback_days)
+    return (recent.where(F.col("pest").isNotNull() & F.col("severity").isNotNull())
             .groupBy("district", "pest", "severity")
             .agg(F.count(F.lit(1)).alias("events")))
 

@@ -130,6 +130,22 @@ def plan_kpis(features: DataFrame, top_n: int = DEFAULT_PLAN_SIZE, state: str |
         F.count(F.when(F.col("days_since_visit") >= formatting.OVERDUE_DAYS, 1)).alias("overdue_retailers"))
 
 
+def plan_cards(plan: DataFrame, retailers: DataFrame, as_of: DateLike) -> DataFrame:
+    """The plan as display cards: title, place, a crop-tier-sales line, the score label and chip labels."""
+    labels = retailer_card_labels(retailers, as_of)
+    subtitle = F.concat_ws(" · ", F.col("crop_label"), F.col("tier_label"), F.col("sales_label"))
+    score_label = F.concat(F.lit("Score "), formatting.plain_number(F.col("priority_score"), 0))
+    return (plan.join(labels, "retailer_id", "left")
+            .select("rank", "retailer_id", "title", "place", subtitle.alias("subtitle"),
+                    score_label.alias("score_label"),
+                    F.transform("reasons", lambda r: r["label"]).alias("chips"), "date_label"))
+
+
+def pipeline_health(retailers: DataFrame, holdout_auc: float | None) -> DataFrame:
+    """The insights panel: retailers tracked, districts covered and the saved model's holdout AUC."""
+    return coverage_counts(retailers).withColumn("holdout_auc", F.lit(holdout_auc).cast("double"))
+
+
 def reason_chip_table(features: DataFrame) -> DataFrame:
     return features.select("retailer_id", formatting.reason_chips().alias("reasons"))
 

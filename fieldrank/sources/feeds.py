@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldrank.sources import schemas
 
@@ -19,11 +20,34 @@ def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed with its declared schema."""
+def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Batch read of one feed with its declared schema (Parquet, or CSV with a header)."""
+    if fmt == "csv":
+        return read_csv_feed(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
     return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name))
 
 
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headered CSV feed with ISO dates under its declared schema.
+
+    Columns are matched by header name, so files may order them freely; a
+    declared column the file lacks (older exports have no ``received_at``)
+    comes back as a typed null. Values that do not parse as their declared type
+    become null, as Spark's permissive CSV mode does.
+    """
+    declared = schemas.FEEDS[name]
+    if any(isinstance(f.dataType, T.ArrayType) for f in declared.fields):
+        raise ValueError(f"{name} has array columns and cannot be read from CSV")
+    header = spark.read.option("header", "true").csv(path).columns
+    by_name = {f.name: f for f in declared.fields}
+    present = T.StructType([by_name[c] if c in by_name else T.StructField(c, T.StringType()) for c in header])
+    df = (spark.read.schema(present).option("header", "true").option("dateFormat", "yyyy-MM-dd")
+          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").option("mode", "PERMISSIVE")
+          .csv(path))
+    return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in declared.fields])
+
+
 def read_feed_stream(spark: SparkSession, path: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one feed's folder (new Parquet files are new rows)."""
@@ -40,14 +64,18 @@ def nan_to_null(col: str | Column) -> Column:
 
 
 class Feeds:
-    """The feeds of one input folder, read lazily with declared schemas."""
+    """The feeds of one input folder, read lazily with declared schemas.
+
+    ``fmt`` is "parquet" (``<table>.parquet``) or "csv" (``<table>.csv`` with a header).
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt
 
     def read(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.source_dir, name)
+        return read_feed(self.spark, self.source_dir, name, self.fmt)
 
     @cached_property
     def retailers(self) -> DataFrame:

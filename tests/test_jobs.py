@@ -195,3 +195,15 @@ def test_late_reports_and_corrections_update_streams(spark, odd, arriving):
         want = getattr(jobs, {"pest": "pest_pressure_stream", "weather": "weather_signal_stream",
                               "sell_out": "sell_out_monthly_upsert"}[name])(spark, odd)
         assert same(rows_of(got, *keys), rows_of(want.select(*got.columns), *keys)), name
+
+
+def test_plan_cards_and_health(spark, sf001, model):
+    cards = jobs.plan_cards(spark, sf001).orderBy("rank").collect()
+    plan = jobs.daily_visit_plan(spark, sf001).orderBy("rank").collect()
+    assert [c["retailer_id"] for c in cards] == [p["retailer_id"] for p in plan]
+    first = cards[0]
+    assert first["score_label"] == f"Score {plan[0]['priority_score']:.0f}"
+    assert first["chips"] == [r["label"] for r in plan[0]["reasons"]]
+    assert first["date_label"] == "Friday, 22 May 2026"
+    health = jobs.pipeline_health(spark, sf001).first()
+    assert health["holdout_auc"] == pytest.approx(model.meta["holdout_auc"])

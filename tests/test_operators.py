@@ -210,3 +210,20 @@ def test_approx_coverage_within_five_percent(spark, request, dataset):
         assert a["retailers"] == e["n"]
         assert abs(a["districts_approx"] - e["d"]) <= 0.05 * e["d"]
         assert abs(a["retailers_approx"] - e["r"]) <= 0.05 * e["r"]
+
+
+def test_csv_feeds_match_declared_schema(spark, tmp_path):
+    from fieldrank.sources.feeds import Feeds
+    from fieldrank.sources.schemas import VISITS
+    # Made-up visit rows in the older CSV layout: no received_at, columns reordered, one bad number.
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    (folder / "visits.csv").write_text(
+        "retailer_id,visit_date,rep_id,duration_min,converted,order_value_inr\n"
+        "R0001,2026-03-21,REP08,74,1,17880\n"
+        "R0002,2026-04-02,,x,0,0\n")
+    df = Feeds(spark, str(folder), fmt="csv").visits
+    assert df.schema == VISITS
+    rows = df.orderBy("retailer_id").collect()
+    assert rows[0]["visit_date"] == dt.date(2026, 3, 21) and rows[0]["converted"] == 1
+    assert rows[1]["duration_min"] is None and rows[1]["rep_id"] is None and rows[1]["received_at"] is None
