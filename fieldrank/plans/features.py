@@ -116,7 +116,12 @@ def retailer_days(retailers: DataFrame, visits: DataFrame, start: DateLike, end:
     join never carries the day multiplier.
     """
     history = visit_ops.visit_history(visits, start, end)
-    base = retailers.join(history, "retailer_id", "left")
+    # Each retailer row becomes one row per day; spread retailer rows over the
+    # shuffle partitions first, so the day multiplier lands on many tasks instead
+    # of on whichever few tasks read the (comparatively small) master.
+    spark = retailers.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = retailers.join(history, "retailer_id", "left").repartition(n, "retailer_id")
     if days is None:
         day_col = F.explode(F.sequence(lit_date(start), lit_date(end)))
     else:
