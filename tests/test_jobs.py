@@ -181,7 +181,8 @@ def test_stream_restart_equals_batch(spark, odd, arriving, name, feed, batch):
                 rows_of(want, *want.columns[:1], *want.columns[1:2]))
 
 
-def test_late_reports_and_corrections_update_streams(spark, odd, arriving):
+def test_late_reports_and_corrections_update_streams(spark, odd, arriving, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
     for name, feed, runner, keys in [
         ("pest", "pest_reports", streams.pest_pressure_stream, ["district", "date"]),
         ("weather", "weather", streams.weather_signal_stream, ["district", "date"]),

@@ -227,3 +227,22 @@ def test_csv_feeds_match_declared_schema(spark, tmp_path):
     rows = df.orderBy("retailer_id").collect()
     assert rows[0]["visit_date"] == dt.date(2026, 3, 21) and rows[0]["converted"] == 1
     assert rows[1]["duration_min"] is None and rows[1]["rep_id"] is None and rows[1]["received_at"] is None
+
+
+def test_upsert_table_latest_batch_wins_across_compaction(spark, tmp_path):
+    from fieldrank.streaming import upserts
+    path = str(tmp_path / "table")
+    schema = "k string, v long"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), (None, 7)], [("b", 4), (None, 8)]]
+    for i, rows in enumerate(batches[:3]):
+        upserts.write_batch(spark.createDataFrame(rows, schema), path, i)
+    upserts.write_batch(spark.createDataFrame([("a", 99)], schema), path, 1)  # a replayed batch is rewritten
+    upserts.write_batch(spark.createDataFrame(batches[1], schema), path, 1)
+    upserts.compact(spark, path, 2, ["k"], ["k", "v"], schema)
+    upserts.write_batch(spark.createDataFrame(batches[3], schema), path, 3)
+    got = {r["k"]: r["v"] for r in upserts.current(spark, path, ["k"], ["k", "v"], schema).collect()}
+    assert got == {"a": 2, "b": 4, "c": 3, None: 8}
+    assert upserts.latest_base(spark, path) == 2
+    upserts.compact(spark, path, 3, ["k"], ["k", "v"], schema)
+    again = {r["k"]: r["v"] for r in upserts.current(spark, path, ["k"], ["k", "v"], schema).collect()}
+    assert again == got
