@@ -24,6 +24,9 @@ from fieldrank.operators.signals import NDVI_FALLBACK, DateLike, as_date, lit_da
 
 DEFAULT_AS_OF = dt.date(2026, 5, 22)
 TRAINING_DAYS = 60
+# Retailer rows are spread over the shuffle partitions before generating more
+# than this many days per retailer.
+SPREAD_ABOVE_DAYS = 7
 
 # The twelve model features, in the order the model expects them.
 FEATURES = [
@@ -119,13 +122,17 @@ def retailer_days(retailers: DataFrame, visits: DataFrame, start: DateLike, end:
     # Each retailer row becomes one row per day; spread retailer rows over the
     # shuffle partitions first, so the day multiplier lands on many tasks instead
     # of on whichever few tasks read the (comparatively small) master.
-    spark = retailers.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = retailers.join(history, "retailer_id", "left").repartition(n, "retailer_id")
+    base = retailers.join(history, "retailer_id", "left")
     if days is None:
+        n_days = (as_date(end) - as_date(start)).days + 1
         day_col = F.explode(F.sequence(lit_date(start), lit_date(end)))
     else:
-        day_col = F.explode(F.array(*[lit_date(d) for d in sorted(set(map(as_date, days)))]))
+        day_list = sorted(set(map(as_date, days)))
+        n_days = len(day_list)
+        day_col = F.explode(F.array(*[lit_date(d) for d in day_list]))
+    if n_days > SPREAD_ABOVE_DAYS:
+        base = base.repartition(int(retailers.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                                "retailer_id")
     rows = base.select(*retailers.columns, "prior_visit", "visit_dates", "order_dates",
                        day_col.alias("date"))
     day = F.col("date")
