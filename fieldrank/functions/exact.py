@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 READING_DECIMAL = "decimal(28,8)"
+# Readings are also counted in integer units of 1e-8 for means reported unrounded.
+UNITS_PER_ONE = 100_000_000
 
 
 def as_decimal(c: str | Column) -> Column:
@@ -27,10 +29,22 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Decimal mean of the non-null values, null when there are none."""
+    """Decimal mean of the non-null values, null when there are none (for rounding)."""
     return F.avg(as_decimal(c))
 
 
+def mean_double(c: str | Column) -> Column:
+    """The mean of the non-null values as a double, null when there are none.
+
+    Values are summed exactly as integer units of 1e-8 and divided once by the
+    count, so the result is the double nearest the exact mean whatever the row
+    order (for sums below about 9e7).
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    units = F.round(col * F.lit(float(UNITS_PER_ONE))).cast("decimal(38,0)")
+    return F.sum(units).cast("double") / (F.count(col).cast("double") * F.lit(float(UNITS_PER_ONE)))
+
+
 def to_double(c: Column) -> Column:
     return c.cast("double")
 

@@ -88,7 +88,7 @@ def weather_snapshot(readings: DataFrame, as_of: DateLike, lookback_days: int =
     return (lookback(readings, "date", as_of, lookback_days)
             .groupBy("district")
             .agg(F.coalesce(exact.exact_sum("rainfall_mm"), F.lit(0)).cast("double").alias("recent_rain_7d_mm"),
-                 exact.exact_mean("humidity_pct").cast("double").alias("recent_humidity_pct"),
+                 exact.mean_double("humidity_pct").alias("recent_humidity_pct"),
                  F.count(F.lit(1)).alias("n_readings")))
 
 

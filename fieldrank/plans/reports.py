@@ -163,9 +163,9 @@ def retailer_profile_lookup(scored: DataFrame, name: str) -> DataFrame:
 
 def _risk_aggs() -> list[Column]:
     return [F.count(F.lit(1)).alias("retailers"),
-            exact.exact_mean("priority_score").cast("double").alias("avg_priority"),
+            exact.mean_double("priority_score").alias("avg_priority"),
             F.max("pest_pressure_14d").alias("pest_events"),
-            exact.exact_mean("recent_rain_7d_mm").cast("double").alias("rain_7d")]
+            exact.mean_double("recent_rain_7d_mm").alias("rain_7d")]
 
 
 def regional_risk_heatmap(scored: DataFrame) -> DataFrame:
@@ -182,8 +182,8 @@ def district_risk_rollup(scored: DataFrame) -> DataFrame:
     keys = ["district", "state"]
     return (scored.where(F.col("state").isNotNull())
             .groupBy(*keys)
-            .agg(exact.exact_mean("lat").cast("double").alias("lat"),
-                 exact.exact_mean("lon").cast("double").alias("lon"), *_risk_aggs())
+            .agg(exact.mean_double("lat").alias("lat"),
+                 exact.mean_double("lon").alias("lon"), *_risk_aggs())
             .orderBy(F.col("avg_priority").desc(), *keys)
             .select(*keys, "lat", "lon", "retailers", "avg_priority", "pest_events", "rain_7d"))
 

@@ -8,7 +8,7 @@ WITH wl AS (
 wx AS (
   SELECT district,
          COALESCE(SUM(CAST(round(rain * 10) AS BIGINT)), 0) / 10.0 AS recent_rain_7d_mm,
-         AVG(hum) AS recent_humidity_pct
+         CAST(SUM(CAST(round(hum * 100000000) AS BIGINT)) AS DOUBLE) / (CAST(COUNT(hum) AS DOUBLE) * 100000000) AS recent_humidity_pct
   FROM wl WHERE date >= DATE '2026-05-15' GROUP BY district),
 pp AS (
   SELECT district, COUNT(*) AS n FROM pest_reports

@@ -42,6 +42,7 @@ def normalise(v):
 
 
 def close(a, b, tol=1e-9) -> bool:
+    """Equal values; floats within ``tol`` (0 means bit-identical)."""
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
@@ -49,7 +50,7 @@ def close(a, b, tol=1e-9) -> bool:
             return a is None and b is None
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+        return a == b if tol == 0 else math.isclose(a, b, rel_tol=tol, abs_tol=tol)
     return a == b
 
 
@@ -57,8 +58,8 @@ def _key(row, idx):
     return tuple((row[i] is None, str(row[i])) for i in idx)
 
 
-def assert_same(df, source_dir: str, sql: str, keys: list[str] | None = None, tol: float = 1e-9) -> int:
-    """Assert equal column names and equal multisets of rows (floats within ``tol``)."""
+def assert_same(df, source_dir: str, sql: str, keys: list[str] | None = None, tol: float = 0.0) -> int:
+    """Assert equal column names and equal multisets of rows (floats equal, or within ``tol``)."""
     cols, expected = duck_rows(source_dir, sql)
     assert list(df.columns) == cols, (list(df.columns), cols)
     got = [tuple(normalise(x) for x in r) for r in df.collect()]
