@@ -434,8 +434,13 @@ def ingest_sell_out(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streams (each processes everything that has arrived, then stops)
 # ---------------------------------------------------------------------------
 
+# Layout version of stream outputs and checkpoints; a stream whose state layout
+# changes gets a new version, so it never resumes from an incompatible checkpoint.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
-    return job_dir(spark, source_dir, "streams", name)
+    return job_dir(spark, source_dir, "streams", STREAM_LAYOUT, name)
 
 
 def sell_out_monthly_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
