@@ -1,16 +1,19 @@
 """Run one job from the command line.
 
-    python -m fieldrank <job> <source_dir> [--show N] [--output PATH]
+    python -m fieldrank <job> <source_dir> [--as-of DAY] [--n N] [--state S]
+                        [--district D] [--crop C] [--show N] [--output PATH]
 
 ``<job>`` is any function of :mod:`fieldrank.jobs` that takes
 ``(spark, source_dir)``, e.g. ``morning_refresh`` or ``daily_visit_plan``.
-With ``--output`` the result is written there as Parquet (overwritten);
-otherwise the first N rows are printed.
+Options are passed on to jobs that take them (as-of day, plan size and
+scope). With ``--output`` the result is written to a new Parquet folder
+(an existing one is an error); otherwise the first rows are printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from fieldrank import jobs
@@ -33,13 +36,27 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fieldrank", description="Run one fieldrank job.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("source_dir", help="folder holding the feeds as <table>.parquet")
+    parser.add_argument("--as-of", dest="as_of", help="as-of day, yyyy-MM-dd")
+    parser.add_argument("--n", type=int, help="plan size")
+    parser.add_argument("--state")
+    parser.add_argument("--district")
+    parser.add_argument("--crop")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--output", help="write the result here as Parquet instead of printing")
+    parser.add_argument("--output", help="write the result to this new Parquet folder instead of printing")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {k: v for k, v in (("as_of", args.as_of), ("n", args.n), ("state", args.state),
+                                 ("district", args.district), ("crop", args.crop)) if v is not None}
+    unknown = sorted(set(options) - set(accepted))
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(unknown)}")
+    if "as_of" in options:
+        options["as_of"] = dt.date.fromisoformat(options["as_of"])
     spark = build_session()
-    result = available[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **options)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

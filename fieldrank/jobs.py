@@ -198,11 +198,11 @@ def district_day_signals(spark: SparkSession, source_dir: str) -> DataFrame:
 # Training tables
 # ---------------------------------------------------------------------------
 
-def build_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_training_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Writes the training table and its CSV export, and returns the table."""
     f = Feeds(spark, source_dir)
-    table = fx.build_training_table(f.retailers, f.weather, f.pest_reports, f.visits)
-    out = job_dir(spark, source_dir, "training", f"as_of={DEFAULT_AS_OF}")
+    table = fx.build_training_table(f.retailers, f.weather, f.pest_reports, f.visits, as_of)
+    out = job_dir(spark, source_dir, "training", f"as_of={as_of}")
     published = write_table(table, f"{out}/table")
     export_csv(published, f"{out}/csv")
     return published
@@ -292,10 +292,13 @@ def baseline_classification_report(spark: SparkSession, source_dir: str) -> Data
 # Plans and reports
 # ---------------------------------------------------------------------------
 
-def daily_visit_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads the saved model, writes the day's plan, and returns it."""
-    plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir))
-    return write_table(plan, job_dir(spark, source_dir, "plans", f"as_of={DEFAULT_AS_OF}"))
+def daily_visit_plan(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = reports.DEFAULT_PLAN_SIZE,
+                     state: str | None = None, district: str | None = None, crop: str | None = None) -> DataFrame:
+    """Loads the saved model, writes the day's plan for the scope, and returns it."""
+    plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir, as_of), n, state, district, crop)
+    scope = "/".join(f"{k}={v}" for k, v in (("state", state), ("district", district), ("crop", crop), ("n", n))
+                     if v is not None)
+    return write_table(plan, job_dir(spark, source_dir, "plans", f"as_of={as_of}", scope))
 
 
 def plan_cards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,12 +313,15 @@ def pipeline_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.pipeline_health(Feeds(spark, source_dir).retailers, model.meta.get("holdout_auc"))
 
 
-def baseline_visit_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.baseline_visit_plan(today_features(spark, source_dir))
+def baseline_visit_plan(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                        n: int = reports.DEFAULT_PLAN_SIZE, state: str | None = None,
+                        district: str | None = None, crop: str | None = None) -> DataFrame:
+    return reports.baseline_visit_plan(today_features(spark, source_dir, as_of), n, state, district, crop)
 
 
-def top_visits_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_visits_per_district(scored_snapshot(spark, source_dir))
+def top_visits_per_district(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            n: int = reports.DEFAULT_PLAN_SIZE) -> DataFrame:
+    return reports.top_visits_per_district(scored_snapshot(spark, source_dir, as_of), n)
 
 
 def ranked_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,8 +331,9 @@ def ranked_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.ranked_retailers(scored_snapshot(spark, source_dir).checkpoint())
 
 
-def plan_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.plan_kpis(today_features(spark, source_dir))
+def plan_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = reports.DEFAULT_PLAN_SIZE,
+              state: str | None = None, district: str | None = None, crop: str | None = None) -> DataFrame:
+    return reports.plan_kpis(today_features(spark, source_dir, as_of), n, state, district, crop)
 
 
 def reason_chips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,9 +400,9 @@ def plan_hit_rate_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.plan_hit_rate(fx.with_encodings(days))
 
 
-def morning_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def morning_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return refresh.morning_refresh(spark, source_dir, job_dir(spark, source_dir, "refresh"),
-                                   order_model(spark, source_dir), DEFAULT_AS_OF)
+                                   order_model(spark, source_dir, as_of), as_of)
 
 
 # ---------------------------------------------------------------------------

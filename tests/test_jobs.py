@@ -208,3 +208,27 @@ def test_plan_cards_and_health(spark, sf001, model):
     assert first["date_label"] == "Friday, 22 May 2026"
     health = jobs.pipeline_health(spark, sf001).first()
     assert health["holdout_auc"] == pytest.approx(model.meta["holdout_auc"])
+
+
+def test_holdout_split_laws_on_training_rows(spark, sf001):
+    split = jobs.stratified_holdout_split(spark, sf001)
+    counts = {(r["label_order_next_7d"], r["split"]): r["count"]
+              for r in split.groupBy("label_order_next_7d", "split").count().collect()}
+    n = sum(counts.values())
+    holdout = sum(v for (_, side), v in counts.items() if side == "holdout")
+    assert holdout == -(-n // 5)
+    for label in (0, 1):
+        k = counts.get((label, "train"), 0) + counts.get((label, "holdout"), 0)
+        assert counts.get((label, "holdout"), 0) in (k // 5, -(-k // 5))
+    again = {(r["retailer_id"], r["date"]) for r in
+             jobs.stratified_holdout_split(spark, sf001).where("split = 'holdout'").collect()}
+    assert again == {(r["retailer_id"], r["date"]) for r in split.where("split = 'holdout'").collect()}
+
+
+def test_command_line_runs_a_job_with_options(spark, sf001, tmp_path):
+    from fieldrank.__main__ import main
+    out = str(tmp_path / "plan")
+    main(["baseline_visit_plan", sf001, "--as-of", "2026-04-10", "--n", "5", "--output", out])
+    assert spark.read.parquet(out).count() == 5
+    with pytest.raises(SystemExit):
+        main(["coverage_counts", sf001, "--state", "X"])
