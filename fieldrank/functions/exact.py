@@ -45,10 +45,6 @@ def mean_double(c: str | Column) -> Column:
     return F.sum(units).cast("double") / (F.count(col).cast("double") * F.lit(float(UNITS_PER_ONE)))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def round_half_even(c: Column, digits: int) -> Column:
     """Round an exact decimal to ``digits`` places, ties to even, as a double."""
     return F.bround(c, digits).cast("double")

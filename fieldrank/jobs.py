@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -296,7 +297,8 @@ def daily_visit_plan(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      state: str | None = None, district: str | None = None, crop: str | None = None) -> DataFrame:
     """Loads the saved model, writes the day's plan for the scope, and returns it."""
     plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir, as_of), n, state, district, crop)
-    scope = "/".join(f"{k}={v}" for k, v in (("state", state), ("district", district), ("crop", crop), ("n", n))
+    scope = "/".join(f"{k}={quote(str(v), safe='')}"
+                     for k, v in (("state", state), ("district", district), ("crop", crop), ("n", n))
                      if v is not None)
     return write_table(plan, job_dir(spark, source_dir, "plans", f"as_of={as_of}", scope))
 
