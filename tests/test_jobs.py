@@ -232,3 +232,22 @@ def test_command_line_runs_a_job_with_options(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() == 5
     with pytest.raises(SystemExit):
         main(["coverage_counts", sf001, "--state", "X"])
+
+
+def test_rows_dated_after_as_of_change_no_point_in_time_feature(spark, odd):
+    f = Feeds(spark, odd)
+    day = dt.date(2026, 4, 17)
+    full = fx.today_features_point_in_time(f.retailers, f.weather, f.ndvi, f.pest_reports, f.visits, day)
+    past = fx.today_features_point_in_time(
+        f.retailers, f.weather.where(F.col("date") <= day), f.ndvi.where(F.col("week_start") <= day),
+        f.pest_reports.where(F.col("report_date") <= day), f.visits.where(F.col("visit_date") <= day), day)
+    assert same(rows_of(full, "retailer_id"), rows_of(past, "retailer_id"))
+
+
+def test_training_table_does_not_depend_on_partitioning(spark, odd):
+    f = Feeds(spark, odd)
+    a = fx.build_training_table(f.retailers, f.weather, f.pest_reports, f.visits)
+    b = fx.build_training_table(f.retailers.repartition(7), f.weather.repartition(3),
+                                f.pest_reports.repartition(5), f.visits.repartition(11))
+    assert same(rows_of(a, "retailer_id", "date"), rows_of(b, "retailer_id", "date"))
+    assert a.count() == fx.retailer_day_spine(f.retailers, f.weather).count()
