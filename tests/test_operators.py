@@ -246,3 +246,15 @@ def test_upsert_table_latest_batch_wins_across_compaction(spark, tmp_path):
     upserts.compact(spark, path, 3, ["k"], ["k", "v"], schema)
     again = {r["k"]: r["v"] for r in upserts.current(spark, path, ["k"], ["k", "v"], schema).collect()}
     assert again == got
+
+
+def test_pickers_list_sorted_distinct_values(spark):
+    from fieldrank.plans import reports
+    # Made-up master rows with a null state and a district spelled two ways.
+    rows = [("R1", "B", "x"), ("R2", "A", "y"), ("R3", "A", "y "), ("R4", None, "z"), ("R5", "A", "y")]
+    df = spark.createDataFrame(rows, "retailer_id string, state string, district string")
+    assert [r[0] for r in reports.state_options(df).collect()] == ["A", "B"]
+    assert [r[0] for r in reports.district_options(df, "A").collect()] == ["y", "y "]
+    assert [r[0] for r in reports.district_options(df).collect()] == ["x", "y", "y ", "z"]
+    counts = {(r[0], r[1]): r[2] for r in reports.scope_filter_options(df).collect()}
+    assert counts == {("B", "x"): 1, ("A", "y"): 2, ("A", "y "): 1, (None, "z"): 1}
