@@ -249,8 +249,16 @@ def train_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scored_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The holdout rows the saved model was evaluated on, scored by it.
+
+    They are read back from the model's folder; a model saved without them
+    falls back to recomputing the (deterministic) split.
+    """
     model = order_model(spark, source_dir)
-    holdout = _split(spark, source_dir).where(F.col("split") == "holdout")
+    try:
+        holdout = spark.read.parquet(f"{model_path(spark, source_dir)}/holdout")
+    except AnalysisException:
+        holdout = _split(spark, source_dir).where(F.col("split") == "holdout")
     return order_model_lib.score(model, holdout)
 
 

@@ -139,7 +139,8 @@ def train_and_save(training_features: DataFrame, path: str, importance_path: str
                    max_depth: int = MAX_DEPTH) -> OrderModel:
     """Split, fit on the train side, evaluate on the holdout, and save everything.
 
-    Writes the pipeline and metadata under ``path`` and, when given, the
+    Writes the holdout rows, the pipeline and the metadata under ``path`` (the
+    metadata last, so its presence marks a complete save) and, when given, the
     feature importances as JSON records (largest first) under
     ``importance_path``.
     """
@@ -165,6 +166,8 @@ def train_and_save(training_features: DataFrame, path: str, importance_path: str
             "max_depth": max_depth,
             "features": list(features),
         }
+        (holdout.select(*KEY_COLUMNS, *features, LABEL).write.mode("overwrite")
+         .parquet(f"{path}/holdout"))
         save(pipeline, path, meta)
         model.meta = meta
         if importance_path:

@@ -251,3 +251,10 @@ def test_training_table_does_not_depend_on_partitioning(spark, odd):
                                 f.pest_reports.repartition(5), f.visits.repartition(11))
     assert same(rows_of(a, "retailer_id", "date"), rows_of(b, "retailer_id", "date"))
     assert a.count() == fx.retailer_day_spine(f.retailers, f.weather).count()
+
+
+def test_holdout_metrics_use_the_saved_holdout(spark, sf001, model):
+    saved = spark.read.parquet(f"{jobs.model_path(spark, sf001)}/holdout")
+    split = jobs.stratified_holdout_split(spark, sf001).where("split = 'holdout'")
+    assert saved.count() == split.count()
+    assert saved.select("retailer_id", "date").exceptAll(split.select("retailer_id", "date")).count() == 0
