@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrank.llm import mixing, quality, token_counts, token_output
+from fieldrank.llm import line_dedup, mixing, quality, token_counts, token_output
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -33,3 +33,13 @@ def repetition_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *[F.col(f"of.{c}") for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
             "repeated_line_chars", "repeated_gram_chars")])
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256).alias("kept_sha256")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's line counts and a digest of what is left without lines that earlier documents have."""
+    documents = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", _digest("text"))

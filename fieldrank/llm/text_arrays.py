@@ -101,6 +101,12 @@ class Texts:
         np.cumsum(_BYTE_VALUES[self.data] * powers(_BASE, len(self.data)), out=out[1:])
         return out
 
+    def letter_sums(self) -> np.ndarray:
+        """Running sums of scrambled bytes whatever their order, for a second, independent check of equal hashes."""
+        out = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[self.data], out=out[1:])
+        return out
+
 
 def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the pieces from starts to ends; equal bytes have equal hashes wherever they stand."""
