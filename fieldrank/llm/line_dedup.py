@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.llm import perfect_hash
-from fieldrank.llm.tables import broadcast_if_small, free_name, stored
+from fieldrank.llm.tables import LAST, broadcast_if_small, free_name, stored
 from fieldrank.llm.text_arrays import Texts, groups, hashes, mix
 
 MIN_CHARS = 10
@@ -30,8 +30,6 @@ MIN_CHARS = 10
 SHARD_LINES = 100_000
 #: Questions that one copy of a shard answers, on average.
 SHARD_QUESTIONS = 400_000
-#: Stands for a missing document id: after all others.
-LAST = (1 << 63) - 1
 
 
 def line_keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrank.llm import line_dedup, mixing, quality, token_counts, token_output
+from fieldrank.llm import line_dedup, mixing, quality, similarity_join, token_counts, token_output
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -43,3 +43,8 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
     """Each document's line counts and a digest of what is left without lines that earlier documents have."""
     documents = _read(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", _digest("text"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of shingles and the group of near copies it belongs to."""
+    return similarity_join.similar_groups(_read(spark, source_dir, "documents"))

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.session import checkpoint_root
 
+#: Stands for a missing document id: after all others.
+LAST = (1 << 63) - 1
 #: A table of at most this many narrow rows may be sent to every executor.
 BROADCAST_ROWS = 200_000
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The same rows from the shared checkpoint folder, so that a lost executor costs no recomputation."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, written once to the shared checkpoint folder and read from there.
+
+    A lost executor then costs no recomputation, and Spark knows the table's size when
+    it plans joins. The folder is named after this call alone and stays until the
+    checkpoint folder is cleaned.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
