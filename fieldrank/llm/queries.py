@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrank.llm import line_dedup, mixing, quality, similarity_join, token_counts, token_output
+from fieldrank.llm import decontamination, line_dedup, mixing, quality, similarity_join, token_counts, token_output
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -48,3 +48,8 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of shingles and the group of near copies it belongs to."""
     return similarity_join.similar_groups(_read(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, edited copies included."""
+    return decontamination.find_leaks(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
