@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldrank.llm import decontamination, line_dedup, mixing, quality, similarity_join, token_counts, token_output
+from fieldrank.llm import (
+    decontamination,
+    line_dedup,
+    lm_score,
+    mixing,
+    quality,
+    similarity_join,
+    suffix_array,
+    suffix_tree,
+    token_counts,
+    token_output,
+)
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -53,3 +64,23 @@ def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, edited copies included."""
     return decontamination.find_leaks(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each document's words fit their neighbours, by a model of all documents."""
+    documents = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return lm_score.score(documents, lm_score.train(documents)).drop("text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's words, how many repeat earlier passages, and a digest of the others."""
+    documents = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return suffix_tree.drop_repeated_passages(documents).select(
+        "doc_id", F.col("n_symbols").alias("n_words"), "n_removed", _digest("text"), "spans")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's bytes, how many repeat earlier strings, in how many spans, and a digest of the others."""
+    documents = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return suffix_array.drop_repeated_bytes(documents).select(
+        "doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", F.size("spans").cast("bigint").alias("n_spans"), _digest("text"))
