@@ -8,9 +8,10 @@ out). Each band uses the cheaper of the two ways. Every set publishes a signatur
 its first segments, as many as the pigeonhole principle needs; sets that share a
 signature are candidates, and the exact similarity of their whole texts decides.
 
-Sets that share a signature are not compared in all pairs. One of them is compared
-with the others first; those that end up in one component need no further comparison,
-and the next ones lead the comparisons that are left, until none is.
+Sets that share a signature are not all compared by their texts. One of them is
+compared with the others first, and those that end up in one component need no further
+comparison. For the rest, a sketch of 1,024 bits bounds the difference of two sets from
+below, and only pairs that may still be linked are passed on.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ MIN_PERCENT = 85
 #: Upper by lower size of a band.
 BAND = 1.5
 #: What a chance candidate costs against one signature.
-CANDIDATE_COST = 50
+CANDIDATE_COST = 10
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,19 +112,33 @@ def _set_keys(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mix(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64))
 
 
+SKETCH_BITS = 1024
+
+
+def _sketches(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Parity bits of each set: two sets differ in at least as many shingles as their sketches in bits."""
+    of = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    bits = np.bincount(of * SKETCH_BITS + (mix(sets) >> np.uint64(40) & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
+                       minlength=(len(firsts) - 1) * SKETCH_BITS) & 1
+    return np.packbits(bits.reshape(-1, SKETCH_BITS).astype(bool), axis=1)
+
+
 def _classes(documents: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """(doc_id, n_shingles, class): texts with equal sets have the same class."""
+    """(doc_id, n_shingles, class, sketch): texts with equal sets have the same class."""
     def each(texts: pa.Array) -> pa.Array:
-        n, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        n, keys, sketches = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], []
         for low, high in groups(texts):
             sets, firsts = shingle_sets(Texts.of(texts[low:high]), words)
             n.append(np.diff(firsts))
             keys.append(_set_keys(sets, firsts))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(keys).view(np.int64))], ["n", "class"])
+            sketches += [row.tobytes() for row in _sketches(sets, firsts)]
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(n)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(sketches, pa.binary())],
+            ["n", "class", "sketch"])
 
-    of = F.arrow_udf(each, "struct<n: bigint, class: bigint>")(F.col(text))
+    of = F.arrow_udf(each, "struct<n: bigint, class: bigint, sketch: binary>")(F.col(text))
     return documents.select(F.col(doc_id).alias("doc_id"), of.alias("of")).select(
-        "doc_id", F.col("of.n").alias("n_shingles"), F.col("of.class").alias("class"))
+        "doc_id", F.col("of.n").alias("n_shingles"), F.col("of.class").alias("class"), F.col("of.sketch").alias("sketch"))
 
 
 def _signature_rows(documents: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -173,6 +188,40 @@ def _linked(words: int, percent: int):
     return F.arrow_udf(each, "boolean")
 
 
+def _possible(percent: int):
+    """Pairs (a, b) of one signature, in different components, that may be linked by sizes and sketches."""
+    def pairs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, component, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in (1, 2, 3))
+        sketches = np.frombuffer(b"".join(s for b in held for s in b.column(4).to_pylist()), np.uint64).reshape(len(classes), -1)
+        rows = max(1, (1 << 18) // len(classes))
+        for low in range(0, len(classes), rows):  # some rows against all later ones
+            high = min(low + rows, len(classes))
+            both = n[low:high, None] + n[None, low:]
+            open_ = ((component[low:high, None] != component[None, low:]) & (np.arange(low, high)[:, None] < np.arange(low, len(classes)))
+                     & (100 * np.minimum(n[low:high, None], n[None, low:]) >= percent * np.maximum(n[low:high, None], n[None, low:])))
+            a, b = np.nonzero(open_)
+            apart = np.bitwise_count(sketches[low + a] ^ sketches[low + b]).sum(1, dtype=np.int64)
+            near = apart * (100 + percent) <= both[a, b] * (100 - percent)
+            yield pa.RecordBatch.from_pydict({"a": classes[low + a[near]], "b": classes[low + b[near]]})
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+        for batch in batches:
+            signature = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(signature)) + 1).tolist(), len(signature)]
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                if high > low:
+                    if held and signature[low] != current:
+                        yield from pairs(held)
+                        held = []
+                    current = signature[low]
+                    held.append(batch.slice(low, high - low))
+        if held:
+            yield from pairs(held)
+
+    return each
+
+
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                    percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
@@ -185,11 +234,12 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     rows = stored(_classes(documents, doc_id, text, words))
     filled = rows.filter("n_shingles > 0").withColumn("id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)))
-    members = stored(filled.groupBy("class").agg(F.min("id").alias("id")))
+    members = stored(filled.groupBy("class").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
     shared = stored(_candidates(_signature_rows(documents, text, words, percent)))
     pairs = stored(shared.filter("place > 0").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct())
 
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(members, "class"))
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(members.select("class", "id"), "class"))
     whole = documents.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(LAST)).alias("id"), F.col(text).alias("text"))
     texts = whole.join(needed.hint("shuffle_hash"), "id")
     own = _classes(texts.withColumn("both", F.struct("class", "text")), "both", "text", words)  # an id may have several texts
@@ -204,27 +254,18 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     links = verified(pairs)
     labels = components(links)
-    rest, first, width = shared.filter("place > 0").drop("leader"), 1, 1
-    while True:
-        labelled = rest.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
-            "component", F.coalesce("component", "class"))
-        split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        rest = stored(labelled.join(split.select("signature"), "signature", "left_semi"))
-        if rest.isEmpty():
-            break
-        lead = rest.filter(F.col("place") < first + width).select(
-            "signature", F.col("class").alias("a"), F.col("place").alias("place_a"), F.col("component").alias("component_a"))
-        new = (rest.join(lead, "signature").filter("place > place_a and component != component_a")
-               .select("a", F.col("class").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-        new = stored(new)
-        pairs, found = pairs.union(new), verified(new)
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
-        first, width = first + width, 2 * width
-        rest = rest.filter(F.col("place") >= first).drop("component")
-
-    named = members.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    labelled = shared.filter("place > 0").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+        "signature", "class", F.coalesce("component", "class").alias("component"))
+    split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rest = labelled.join(split.select("signature"), "signature", "left_semi").join(members.drop("id"), "class").select(
+        "signature", "class", "component", "n", "sketch")
+    more = (rest.repartition("signature").sortWithinPartitions("signature").mapInArrow(_possible(percent), "a bigint, b bigint")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    found = verified(stored(more))
+    if not found.isEmpty():
+        labels = components(links.union(found))
+
+    named = members.select("class", "id").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_class = named.join(smallest, "component").select("class", F.nullif("component_id", F.lit(LAST)).alias("component_id"))
