@@ -5,14 +5,15 @@ the feeds as ``<table>.parquet``, applies the production defaults (as-of day,
 plan size, model settings) and returns the job's result as a DataFrame. Jobs
 that publish tables write them under the warehouse folder of the session
 (see :mod:`fieldrank.session`), keyed by the input folder. Jobs that need the
-order model load the one saved for that input folder and as-of day, training
-and saving it first when none exists.
+order model load the newest one saved for that input folder, training and saving
+one first when none exists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from fieldrank.sources import ingest
 from fieldrank.sources.feeds import Feeds
 from fieldrank.sources.sinks import export_csv, write_table
 from fieldrank.streaming import jobs as streams
+from fieldrank.streaming.upserts import nothing_written
 
 # Backfill days: every Friday from 2026-03-06 to 2026-05-22.
 BACKFILL_DAYS = [dt.date(2026, 3, 6) + dt.timedelta(weeks=i) for i in range(12)]
@@ -46,12 +48,33 @@ _models: dict[str, order_model_lib.OrderModel] = {}
 # Model and scored snapshot
 # ---------------------------------------------------------------------------
 
-def model_path(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> str:
-    return job_dir(spark, source_dir, "models", f"order_model_as_of={as_of}")
+def _versions(spark: SparkSession, source_dir: str) -> str:
+    """The table that names every completely saved model version."""
+    return job_dir(spark, source_dir, "models", "complete")
 
 
-def importance_path(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> str:
-    return job_dir(spark, source_dir, "models", f"feature_importance_as_of={as_of}")
+def model_path(spark: SparkSession, source_dir: str) -> str | None:
+    """Folder of the newest completely saved order model, or None."""
+    try:
+        newest = spark.read.schema("version string").parquet(_versions(spark, source_dir)).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
+        return None
+    return newest and job_dir(spark, source_dir, "models", newest)
+
+
+def train_new_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> str:
+    """Train on the current feeds, save a new version and return its folder.
+
+    The version is named complete only after everything in it has been written, so
+    scoring never meets half a model.
+    """
+    version = f"{time.time_ns():020d}"
+    path = job_dir(spark, source_dir, "models", version)
+    order_model_lib.train_and_save(training_features_rows(spark, source_dir, as_of), path, f"{path}/importance")
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(_versions(spark, source_dir))
+    return path
 
 
 def training_features_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -60,19 +83,12 @@ def training_features_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
 
 def order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> order_model_lib.OrderModel:
-    """The saved order model of this input folder and as-of day, trained once if missing."""
-    path = model_path(spark, source_dir, as_of)
+    """The newest saved order model of this input folder; trained for ``as_of`` only if there is none."""
     with _model_lock:
-        if path in _models:
-            return _models[path]
-        try:
-            model = order_model_lib.load(spark, path)
-        except AnalysisException:
-            model = order_model_lib.train_and_save(training_features_rows(spark, source_dir, as_of),
-                                                   path, importance_path(spark, source_dir, as_of))
-            model = order_model_lib.load(spark, path)
-        _models[path] = model
-        return model
+        path = model_path(spark, source_dir) or train_new_model(spark, source_dir, as_of)
+        if path not in _models:
+            _models[path] = order_model_lib.load(spark, path)
+        return _models[path]
 
 
 def today_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -90,22 +106,22 @@ def scored_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
 # Feature snapshots and signals
 # ---------------------------------------------------------------------------
 
-def today_features_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def today_features_point_in_time(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return fx.today_features_point_in_time(f.retailers, f.weather, f.ndvi, f.pest_reports, f.visits)
+    return fx.today_features_point_in_time(f.retailers, f.weather, f.ndvi, f.pest_reports, f.visits, as_of)
 
 
-def training_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return training_features_rows(spark, source_dir)
+def training_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return training_features_rows(spark, source_dir, as_of)
 
 
-def district_weather_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_weather_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return signals.weather_snapshot(signals.latest_weather(f.weather, signals.SIGNAL_VALUES), DEFAULT_AS_OF)
+    return signals.weather_snapshot(signals.latest_weather(f.weather, signals.SIGNAL_VALUES), as_of)
 
 
-def district_pest_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return signals.pest_pressure_snapshot(Feeds(spark, source_dir).pest_reports, DEFAULT_AS_OF)
+def district_pest_pressure(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return signals.pest_pressure_snapshot(Feeds(spark, source_dir).pest_reports, as_of)
 
 
 def latest_ndvi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,26 +256,19 @@ def stratified_holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return _split(spark, source_dir).select("retailer_id", "date", LABEL, "split")
 
 
-def train_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trains (or reuses) the saved model and returns its training summary record."""
-    model = order_model(spark, source_dir)
-    meta = spark.read.schema(order_model_lib.META_SCHEMA).json(f"{model_path(spark, source_dir)}/meta")
+def train_order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Trains and saves a new version of the model and returns its training summary record."""
+    with _model_lock:
+        path = train_new_model(spark, source_dir, as_of)
+    meta = spark.read.schema(order_model_lib.META_SCHEMA).json(f"{path}/meta")
     return meta.select("train_rows", "holdout_rows", "positive_rate", "holdout_auc", "n_trees",
                        "max_depth", "features")
 
 
 def _scored_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The holdout rows the saved model was evaluated on, scored by it.
-
-    They are read back from the model's folder; a model saved without them
-    falls back to recomputing the (deterministic) split.
-    """
+    """The holdout rows the newest model was evaluated on, scored by it."""
     model = order_model(spark, source_dir)
-    try:
-        holdout = spark.read.parquet(f"{model_path(spark, source_dir)}/holdout")
-    except AnalysisException:
-        holdout = _split(spark, source_dir).where(F.col("split") == "holdout")
-    return order_model_lib.score(model, holdout)
+    return order_model_lib.score(model, spark.read.parquet(f"{model_path(spark, source_dir)}/holdout"))
 
 
 def holdout_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,11 +287,11 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Importances of the saved model (also written as JSON records, largest first)."""
     order_model(spark, source_dir)
     return spark.read.schema("feature string, importance double, rank int").json(
-        importance_path(spark, source_dir))
+        f"{model_path(spark, source_dir)}/importance")
 
 
-def score_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scored_snapshot(spark, source_dir).select("retailer_id", "probability", "priority_score")
+def score_retailers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return scored_snapshot(spark, source_dir, as_of).select("retailer_id", "probability", "priority_score")
 
 
 def _standin_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,9 +387,11 @@ def retailer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retailer_360(scored_snapshot(spark, source_dir), Feeds(spark, source_dir).sell_out)
 
 
-def retailer_profile_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile of the name the picker shows first: the top-ranked retailer's name."""
+def retailer_profile_lookup(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Profile of a shop name; by default the one the picker shows first, the top-ranked retailer's."""
     scored = scored_snapshot(spark, source_dir)
+    if name is not None:
+        return reports.retailer_profile_lookup(scored, name)
     first = (scored.orderBy(F.col("priority_score").desc(), "retailer_id")
              .select("retailer_name").first())
     return reports.retailer_profile_lookup(scored, first[0] if first else "")

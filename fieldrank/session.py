@@ -70,7 +70,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; configure a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="fieldrank-ckpt-")
     sc.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
     return path
 
 

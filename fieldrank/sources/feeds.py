@@ -43,6 +43,7 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     present = T.StructType([by_name[c] if c in by_name else T.StructField(c, T.StringType()) for c in header])
     df = (spark.read.schema(present).option("header", "true").option("dateFormat", "yyyy-MM-dd")
           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").option("mode", "PERMISSIVE")
+          .option("enforceSchema", "false")  # a file with other columns or another order fails instead of mixing them up
           .csv(path))
     return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in declared.fields])

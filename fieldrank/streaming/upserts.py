@@ -23,6 +23,11 @@ BASES = "_bases"
 BASE_INDEX = "_base_index"
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because no file has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's changed keys (replaces an earlier attempt of the same batch)."""
     batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
@@ -33,7 +38,9 @@ def latest_base(spark: SparkSession, path: str) -> int | None:
     try:
         row = spark.read.schema(f"{BATCH_COL} long").parquet(f"{path}/{BASE_INDEX}").agg(
             F.max(BATCH_COL)).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
     return None if row is None else row[0]
 
@@ -53,8 +60,9 @@ def current(spark: SparkSession, path: str, keys: list[str], columns: list[str],
         if base_id is not None:
             batches = batches.where(F.col(BATCH_COL) > base_id)
         parts.append(batches.select(*columns, F.col(BATCH_COL).cast("long").alias(BATCH_COL)))
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
     if base_id is not None:
         base = spark.read.schema(schema).parquet(f"{path}/{BASES}/{BATCH_COL}={base_id}")
         parts.append(base.select(*columns, F.lit(base_id).cast("long").alias(BATCH_COL)))
@@ -73,9 +81,12 @@ def compact(spark: SparkSession, path: str, batch_id: int, keys: list[str], colu
             schema: str) -> None:
     """Write the current table as the base covering batches up to ``batch_id`` and index it.
 
-    Safe to repeat: the base for a batch id is overwritten, and the index keeps
-    the maximum.
+    Safe to repeat: a base that the index already names is never written again, so a
+    replayed batch cannot read and replace the same files.
     """
+    done = latest_base(spark, path)
+    if done is not None and done >= batch_id:
+        return
     snapshot = current(spark, path, keys, columns, schema)
     snapshot.write.mode("overwrite").parquet(f"{path}/{BASES}/{BATCH_COL}={batch_id}")
     spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long").write.mode("append").parquet(
