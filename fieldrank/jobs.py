@@ -77,9 +77,11 @@ def train_new_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     return path
 
 
-def training_features_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def training_features_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                           drop_censored: bool = False) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return fx.training_features_for(f.retailers, f.weather, f.pest_reports, f.visits, f.ndvi, as_of)
+    rows = fx.training_features_for(f.retailers, f.weather, f.pest_reports, f.visits, f.ndvi, as_of)
+    return fx.with_complete_labels(rows, as_of) if drop_censored else rows
 
 
 def order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> order_model_lib.OrderModel:
@@ -111,8 +113,10 @@ def today_features_point_in_time(spark: SparkSession, source_dir: str, as_of=DEF
     return fx.today_features_point_in_time(f.retailers, f.weather, f.ndvi, f.pest_reports, f.visits, as_of)
 
 
-def training_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training_features_rows(spark, source_dir, as_of)
+def training_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                      drop_censored: bool = False) -> DataFrame:
+    """Model-ready rows; ``drop_censored`` leaves out the last seven days, whose labels are incomplete."""
+    return training_features_rows(spark, source_dir, as_of, drop_censored)
 
 
 def district_weather_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -149,8 +153,8 @@ def retailer_crop_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retailer_crop_catalog(f.retailers, f.crop_catalog)
 
 
-def pest_activity_recent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return signals.pest_activity(Feeds(spark, source_dir).pest_reports, DEFAULT_AS_OF)
+def pest_activity_recent(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return signals.pest_activity(Feeds(spark, source_dir).pest_reports, as_of)
 
 
 def rolling_weather_7d(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,51 +168,51 @@ def _retailer_district_grid(f: Feeds, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, d
     return signals.day_grid(f.retailers.select("district").distinct(), start, end), start, end
 
 
-def pest_pressure_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def pest_pressure_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    grid, start, end = _retailer_district_grid(f)
+    grid, start, end = _retailer_district_grid(f, as_of)
     daily = signals.pest_pressure_daily(f.pest_reports, start, end)
     return (grid.join(daily, ["district", "date"], "left")
             .select("district", "date",
                     F.coalesce(F.col("pest_pressure_14d"), F.lit(0)).cast("long").alias("pest_pressure_14d")))
 
 
-def ndvi_asof_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def ndvi_asof_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    grid, start, end = _retailer_district_grid(f)
+    grid, start, end = _retailer_district_grid(f, as_of)
     daily = signals.ndvi_asof_daily(f.ndvi, start, end)
     return (grid.join(daily, ["district", "date"], "left")
             .select("district", "date", "week_start",
                     F.coalesce(F.col("ndvi"), F.lit(signals.NDVI_FALLBACK)).alias("ndvi")))
 
 
-def days_since_visit_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def days_since_visit_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    start, end = fx.training_range(DEFAULT_AS_OF)
+    start, end = fx.training_range(as_of)
     return fx.retailer_days(f.retailers, f.visits, start, end).select("retailer_id", "date", "days_since_visit")
 
 
-def order_label_next_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_label_next_7d(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    start, end = fx.training_range(DEFAULT_AS_OF)
+    start, end = fx.training_range(as_of)
     return fx.retailer_days(f.retailers, f.visits, start, end).select("retailer_id", "date", LABEL)
 
 
-def retailer_day_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+def retailer_day_spine(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return fx.retailer_day_spine(f.retailers, f.weather)
+    return fx.retailer_day_spine(f.retailers, f.weather, as_of)
 
 
-def weather_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def weather_gap_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return fx.weather_gap_report(f.retailers, f.weather)
+    return fx.weather_gap_report(f.retailers, f.weather, as_of)
 
 
-def district_day_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_day_signals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Writes the district-day signal table and returns it."""
     f = Feeds(spark, source_dir)
-    table = fx.district_day_signals(f.retailers, f.weather, f.ndvi, f.pest_reports)
-    return write_table(table, job_dir(spark, source_dir, "district_day_signals", f"as_of={DEFAULT_AS_OF}"))
+    table = fx.district_day_signals(f.retailers, f.weather, f.ndvi, f.pest_reports, as_of)
+    return write_table(table, job_dir(spark, source_dir, "district_day_signals", f"as_of={as_of}"))
 
 
 # ---------------------------------------------------------------------------
@@ -225,35 +229,37 @@ def build_training_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return published
 
 
-def label_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_balance(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     f = Feeds(spark, source_dir)
-    return fx.label_balance(fx.build_training_table(f.retailers, f.weather, f.pest_reports, f.visits))
+    return fx.label_balance(fx.build_training_table(f.retailers, f.weather, f.pest_reports, f.visits, as_of))
 
 
-def backfill_training_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes the training tables of the backfill days, partitioned by as_of, and returns them."""
+def backfill_training_tables(spark: SparkSession, source_dir: str, days=None) -> DataFrame:
+    """Writes the training tables of the listed as-of days, partitioned by as_of, and returns them."""
     f = Feeds(spark, source_dir)
-    table = fx.backfill_training_tables(f.retailers, f.weather, f.pest_reports, f.visits, BACKFILL_DAYS)
+    table = fx.backfill_training_tables(f.retailers, f.weather, f.pest_reports, f.visits, days or BACKFILL_DAYS)
     return write_table(table, job_dir(spark, source_dir, "training_backfill"), partition_by=["as_of"])
 
 
-def training_table_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.incremental_training_table(spark, source_dir, INCREMENTAL_START, DEFAULT_AS_OF,
-                                              job_dir(spark, source_dir, "training_incremental"))
+def training_table_incremental_merge(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                     start_day=INCREMENTAL_START) -> DataFrame:
+    """Brings the stored training table from start_day up to as_of, one day per run, and returns it."""
+    return refresh.incremental_training_table(spark, source_dir, start_day, as_of,
+                                              job_dir(spark, source_dir, "training_incremental", f"start={start_day}"))
 
 
 # ---------------------------------------------------------------------------
 # Model
 # ---------------------------------------------------------------------------
 
-def _split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.stratified_split(training_features_rows(spark, source_dir), LABEL,
+def _split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.stratified_split(training_features_rows(spark, source_dir, as_of), LABEL,
                                     order_model_lib.KEY_COLUMNS, order_model_lib.HOLDOUT_FRACTION,
                                     order_model_lib.SEED)
 
 
-def stratified_holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _split(spark, source_dir).select("retailer_id", "date", LABEL, "split")
+def stratified_holdout_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _split(spark, source_dir, as_of).select("retailer_id", "date", LABEL, "split")
 
 
 def train_order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -294,16 +300,16 @@ def score_retailers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     return scored_snapshot(spark, source_dir, as_of).select("retailer_id", "probability", "priority_score")
 
 
-def _standin_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.with_standin_score(training_features_rows(spark, source_dir))
+def _standin_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.with_standin_score(training_features_rows(spark, source_dir, as_of))
 
 
-def baseline_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.roc_auc(_standin_rows(spark, source_dir), LABEL, "probability")
+def baseline_roc_auc(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.roc_auc(_standin_rows(spark, source_dir, as_of), LABEL, "probability")
 
 
-def baseline_classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.classification_report(_standin_rows(spark, source_dir), LABEL, "probability")
+def baseline_classification_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return metrics.classification_report(_standin_rows(spark, source_dir, as_of), LABEL, "probability")
 
 
 # ---------------------------------------------------------------------------
@@ -320,10 +326,10 @@ def daily_visit_plan(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return write_table(plan, job_dir(spark, source_dir, "plans", f"as_of={as_of}", scope))
 
 
-def plan_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_cards(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Today's plan as display cards (title, place, crop-tier-sales line, score label, chips)."""
-    plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir))
-    return reports.plan_cards(plan, Feeds(spark, source_dir).retailers, DEFAULT_AS_OF)
+    plan = reports.daily_visit_plan(scored_snapshot(spark, source_dir, as_of))
+    return reports.plan_cards(plan, Feeds(spark, source_dir).retailers, as_of)
 
 
 def pipeline_health(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,11 +349,11 @@ def top_visits_per_district(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     return reports.top_visits_per_district(scored_snapshot(spark, source_dir, as_of), n)
 
 
-def ranked_retailers(spark: SparkSession, source_dir: str) -> DataFrame:
+def ranked_retailers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Full ranking; the ranking passes over the scores several times, so they are
     checkpointed once instead of re-scoring every retailer on each pass."""
     checkpoint_root(spark)
-    return reports.ranked_retailers(scored_snapshot(spark, source_dir).checkpoint())
+    return reports.ranked_retailers(scored_snapshot(spark, source_dir, as_of).checkpoint())
 
 
 def plan_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = reports.DEFAULT_PLAN_SIZE,
@@ -355,12 +361,12 @@ def plan_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int
     return reports.plan_kpis(today_features(spark, source_dir, as_of), n, state, district, crop)
 
 
-def reason_chips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.reason_chip_table(today_features(spark, source_dir))
+def reason_chips(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.reason_chip_table(today_features(spark, source_dir, as_of))
 
 
-def retailer_card_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retailer_card_labels(Feeds(spark, source_dir).retailers, DEFAULT_AS_OF)
+def retailer_card_labels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.retailer_card_labels(Feeds(spark, source_dir).retailers, as_of)
 
 
 def scope_filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,21 +381,22 @@ def approx_coverage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_coverage_counts(Feeds(spark, source_dir).retailers)
 
 
-def regional_risk_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.regional_risk_heatmap(scored_snapshot(spark, source_dir))
+def regional_risk_heatmap(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.regional_risk_heatmap(scored_snapshot(spark, source_dir, as_of))
 
 
-def district_risk_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.district_risk_rollup(scored_snapshot(spark, source_dir))
+def district_risk_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.district_risk_rollup(scored_snapshot(spark, source_dir, as_of))
 
 
-def retailer_360(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retailer_360(scored_snapshot(spark, source_dir), Feeds(spark, source_dir).sell_out)
+def retailer_360(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.retailer_360(scored_snapshot(spark, source_dir, as_of), Feeds(spark, source_dir).sell_out)
 
 
-def retailer_profile_lookup(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+def retailer_profile_lookup(spark: SparkSession, source_dir: str, name: str | None = None,
+                            as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profile of a shop name; by default the one the picker shows first, the top-ranked retailer's."""
-    scored = scored_snapshot(spark, source_dir)
+    scored = scored_snapshot(spark, source_dir, as_of)
     if name is not None:
         return reports.retailer_profile_lookup(scored, name)
     first = (scored.orderBy(F.col("priority_score").desc(), "retailer_id")
@@ -397,12 +404,12 @@ def retailer_profile_lookup(spark: SparkSession, source_dir: str, name: str | No
     return reports.retailer_profile_lookup(scored, first[0] if first else "")
 
 
-def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_sales_trend(Feeds(spark, source_dir).sell_out)
+def monthly_sales_trend(spark: SparkSession, source_dir: str, retailer_id: str | None = None) -> DataFrame:
+    return reports.monthly_sales_trend(Feeds(spark, source_dir).sell_out, retailer_id)
 
 
-def product_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_totals(Feeds(spark, source_dir).sell_out)
+def product_totals(spark: SparkSession, source_dir: str, retailer_id: str | None = None) -> DataFrame:
+    return reports.product_totals(Feeds(spark, source_dir).sell_out, retailer_id)
 
 
 def product_share_of_best(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,11 +421,13 @@ def recommended_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recommended_products(reports.product_share_of_best(totals))
 
 
-def plan_hit_rate_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_hit_rate_backtest(spark: SparkSession, source_dir: str, days=None,
+                           n: int = reports.DEFAULT_PLAN_SIZE) -> DataFrame:
+    days = days or BACKTEST_DAYS
     f = Feeds(spark, source_dir)
-    days = fx.point_in_time_features(f.retailers, f.visits, f.weather, f.pest_reports, f.ndvi,
-                                     min(BACKTEST_DAYS), max(BACKTEST_DAYS), days=BACKTEST_DAYS)
-    return reports.plan_hit_rate(fx.with_encodings(days))
+    rows = fx.point_in_time_features(f.retailers, f.visits, f.weather, f.pest_reports, f.ndvi,
+                                     min(days), max(days), days=days)
+    return reports.plan_hit_rate(fx.with_encodings(rows), n)
 
 
 def morning_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -24,9 +24,6 @@ from fieldrank.operators.signals import NDVI_FALLBACK, DateLike, as_date, lit_da
 
 DEFAULT_AS_OF = dt.date(2026, 5, 22)
 TRAINING_DAYS = 60
-# Retailer rows are spread over the shuffle partitions before generating more
-# than this many days per retailer.
-SPREAD_ABOVE_DAYS = 7
 
 # The twelve model features, in the order the model expects them.
 FEATURES = [
@@ -124,15 +121,10 @@ def retailer_days(retailers: DataFrame, visits: DataFrame, start: DateLike, end:
     # of on whichever few tasks read the (comparatively small) master.
     base = retailers.join(history, "retailer_id", "left")
     if days is None:
-        n_days = (as_date(end) - as_date(start)).days + 1
         day_col = F.explode(F.sequence(lit_date(start), lit_date(end)))
     else:
-        day_list = sorted(set(map(as_date, days)))
-        n_days = len(day_list)
-        day_col = F.explode(F.array(*[lit_date(d) for d in day_list]))
-    if n_days > SPREAD_ABOVE_DAYS:
-        base = base.repartition(int(retailers.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                                "retailer_id")
+        day_col = F.explode(F.array(*[lit_date(d) for d in sorted(set(map(as_date, days)))]))
+    base = base.repartition(int(retailers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "retailer_id")
     rows = base.select(*retailers.columns, "prior_visit", "visit_dates", "order_dates",
                        day_col.alias("date"))
     day = F.col("date")
@@ -272,6 +264,12 @@ def district_day_signals(retailers: DataFrame, weather: DataFrame, ndvi: DataFra
     return signals.district_day_signals(retailers.select("district"), readings, ndvi, pests, start, end)
 
 
+def with_complete_labels(training: DataFrame, as_of: DateLike) -> DataFrame:
+    """Training rows whose whole label horizon had passed by as_of."""
+    last = as_date(as_of) - dt.timedelta(days=visit_ops.LABEL_HORIZON_DAYS)
+    return training.where(F.col("date") <= lit_date(last))
+
+
 def label_balance(training: DataFrame) -> DataFrame:
     """Row count, positives and positive rate of a labelled table (0 rate when empty)."""
     return (training.agg(F.count(F.lit(1)).alias("rows"),

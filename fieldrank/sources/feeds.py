@@ -15,13 +15,20 @@ from pyspark.sql import types as T
 
 from fieldrank.sources import schemas
 
+#: Session setting that names the format of the feeds: parquet (default) or csv.
+FORMAT_CONF = "spark.fieldrank.format"
+
 
 def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Batch read of one feed with its declared schema (Parquet, or CSV with a header)."""
+def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Batch read of one feed with its declared schema (Parquet, or CSV with a header).
+
+    Without ``fmt`` the session's ``spark.fieldrank.format`` decides.
+    """
+    fmt = fmt or spark.conf.get(FORMAT_CONF, "parquet")
     if fmt == "csv":
         return read_csv_feed(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
     return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name))
@@ -67,10 +74,11 @@ def nan_to_null(col: str | Column) -> Column:
 class Feeds:
     """The feeds of one input folder, read lazily with declared schemas.
 
-    ``fmt`` is "parquet" (``<table>.parquet``) or "csv" (``<table>.csv`` with a header).
+    ``fmt`` is "parquet" (``<table>.parquet``) or "csv" (``<table>.csv`` with a header);
+    without it the session's ``spark.fieldrank.format`` decides.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt

@@ -80,10 +80,3 @@ FEEDS = {
     "pest_reports": PEST_REPORTS,
     "crop_catalog": CROP_CATALOG,
 }
-
-# Columns of a reason chip attached to a recommendation.
-REASON = T.StructType([
-    T.StructField("code", T.StringType()),
-    T.StructField("severity", T.StringType()),
-    T.StructField("label", T.StringType()),
-])

@@ -24,8 +24,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV export with a header line, columns in the frame's order."""
     df.write.mode("overwrite").option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(path)
-
-
-def write_json_records(df: DataFrame, path: str) -> None:
-    """Overwrite a small result as JSON records in one file, in the frame's row order."""
-    df.coalesce(1).write.mode("overwrite").json(path)
