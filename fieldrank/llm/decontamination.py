@@ -34,6 +34,8 @@ SAMPLES = ((0, 2, 5, 7), (0, 3, 4, 7), (1, 3, 5, 6), (0, 1, 4, 6))
 ENTRY_WORDS = 3
 #: Items in one block.
 BLOCK_ITEMS = 20_000
+#: Words of the windows that are compared at a time.
+COMPARED_WORDS = 1 << 18
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"""!"#$%&'()*+,-./:;<=>?@[]^_`{|}~""")] = True
@@ -68,16 +70,15 @@ def walk(values: np.ndarray, starts: np.ndarray, repetition: int, known: list[np
     return starts, keys, steps
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest word edits that turn the item into any stretch of the text, and where that stretch ends."""
-    along = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for word in item:
-        new = row + 1
-        np.minimum(new[1:], row[:-1] + (text != word), out=new[1:])
-        row = np.minimum.accumulate(new - along) + along
-    end = int(np.argmin(row))
-    return int(row[end]), end
+def edit_distances(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row: fewest word edits that turn the item into any stretch of the text, and where that stretch ends."""
+    along = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    rows = np.zeros((len(texts), len(along)), np.int32)
+    for words in items.T:
+        new = rows + 1
+        np.minimum(new[:, 1:], rows[:, :-1] + (texts != words[:, None]), out=new[:, 1:])
+        rows = np.minimum.accumulate(new - along, axis=1) + along
+    return rows.min(1), rows.argmin(1)
 
 
 class Items:
@@ -87,6 +88,8 @@ class Items:
         values, firsts = word_values(Texts.of(pa.array(texts, pa.string())))
         self.ids, self.max_edits = ids, max_edits
         self.words = [values[low:high] for low, high in zip(firsts[:-1], firsts[1:], strict=True)]
+        self.has = np.zeros((len(ids), 1024), bool)  # low bits of each item's words
+        self.has[np.repeat(np.arange(len(ids)), np.diff(firsts)), values & np.uint64(1023)] = True
         self.keys, self.known = [], []
         for repetition, samples in enumerate(SAMPLES):
             entries, steps = [], []
@@ -114,17 +117,26 @@ class Items:
             begin = np.repeat(starts, times) - entry[at].astype(np.int64)
             text = np.searchsorted(firsts, np.repeat(starts, times), side="right") - 1
             found.append(np.stack([text, item[at].astype(np.int64), begin]))
+        text, item, begin = np.unique(np.concatenate(found, axis=1), axis=1)
+        sizes = np.array([len(words) for words in self.words], np.int64)[item]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, begin in np.unique(np.concatenate(found, axis=1), axis=1).T.tolist():
-            words = self.words[item]
-            most = int(self.max_edits * len(words))
-            if best.get((text, item), (most + 1,))[0] == 0:
-                continue
-            low = max(begin - most, int(firsts[text]))
-            high = min(begin + len(words) + most, int(firsts[text + 1]))
-            edits, end = edit_distance(words, values[low:high])
-            if edits <= most and edits < best.get((text, item), (most + 1,))[0]:
-                best[text, item] = edits, low + end - len(words), len(words)
+        for size in np.unique(sizes).tolist():
+            most, same = int(self.max_edits * size), np.flatnonzero(sizes == size)
+            width = size + 2 * most
+            for part in np.array_split(same, len(same) * width // COMPARED_WORDS + 1):
+                low = begin[part] - most
+                at = low[:, None] + np.arange(width)
+                inside = (at >= firsts[text[part]][:, None]) & (at < firsts[text[part] + 1][:, None])
+                windows = np.where(inside, values[np.clip(at, 0, len(values) - 1)], np.uint64(0))  # 0: no word
+                # Each item word that stays needs a window word of its own, so most chance candidates end here.
+                left = (inside & self.has[item[part][:, None], windows & np.uint64(1023)]).sum(1) >= size - most
+                part, low, windows = part[left], low[left], windows[left]
+                if not len(part):
+                    continue
+                edits, end = edit_distances(np.stack([self.words[k] for k in item[part]]), windows)
+                for k in np.flatnonzero(edits <= most).tolist():
+                    one = int(text[part[k]]), int(item[part[k]])
+                    best[one] = min(best.get(one, (most + 1,)), (int(edits[k]), int(low[k] + end[k]) - size, size))
         for (text, item), (edits, begin, n) in best.items():
             yield text, item, max(0, begin - int(firsts[text])), n, edits
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fieldrank.llm.decontamination import drop_leaks, edit_distance, find_leaks
+from fieldrank.llm.decontamination import drop_leaks, edit_distances, find_leaks
 from tests.llm.rows import odd_documents, words
 
 
@@ -45,7 +45,7 @@ def test_edited_leaks_are_found(spark):
 @pytest.mark.parametrize("seed", range(20))
 def test_edit_distance_matches_brute_force(seed):
     rng = np.random.default_rng(seed)
-    a, b = rng.integers(0, 4, 7), rng.integers(0, 4, 12)
+    items, texts = rng.integers(0, 4, (3, 7)), rng.integers(0, 4, (3, 12))
 
     def plain(x, y):
         row = list(range(len(y) + 1))
@@ -56,4 +56,5 @@ def test_edit_distance_matches_brute_force(seed):
             row = new
         return row[-1]
 
-    assert edit_distance(a, b)[0] == min(plain(a, b[i:j]) for i in range(13) for j in range(i, 13))
+    assert edit_distances(items, texts)[0].tolist() == [
+        min(plain(a, b[i:j]) for i in range(13) for j in range(i, 13)) for a, b in zip(items, texts, strict=True)]
