@@ -37,8 +37,8 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str | None =
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV feed with ISO dates under its declared schema.
 
-    Columns are matched by header name, so files may order them freely; a
-    declared column the file lacks (older exports have no ``received_at``)
+    Columns are matched by header name, in any order that all files share; a
+    declared column the files lack (older exports have no ``received_at``)
     comes back as a typed null. Values that do not parse as their declared type
     become null, as Spark's permissive CSV mode does.
     """
