@@ -7,9 +7,11 @@ pick equal anchors at the same place, and neighbouring windows mostly share one.
 1. Documents send their anchors to be counted. Windows of an anchor that occurs once
    occur once themselves and need no further look.
 2. Of the other anchors, documents cut the piece of text that holds the anchor's
-   windows. Pieces with equal anchors meet in one group of bounded size, where an
-   index of all suffixes (a suffix tree or a suffix array) tells which windows occur
-   earlier in the corpus.
+   windows. Equal pieces are settled at once, ahead of the shuffle where one task holds
+   them. Different pieces with equal anchors meet in one group, where an index of all
+   suffixes (a suffix tree or a suffix array) tells which windows occur earlier in the
+   corpus. Windows of very frequent anchors are dealt to groups one by one instead, by
+   their content, so that no anchor makes a group large.
 3. The documents get back the spans to remove.
 
 Texts travel compressed. Rows with the same id and text count as one document.
@@ -23,14 +25,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.llm.tables import LAST, free_name, stored
-from fieldrank.llm.text_arrays import Texts, covered, grams, groups, hashes
+from fieldrank.llm.text_arrays import Texts, covered, grams, groups, hashes, mix, repeats, running_sums
 
 #: Bytes of pieces that one group indexes, on average.
 GROUP_BYTES = 3 << 20
+#: Anchors in more documents than this have their windows spread over all groups.
+FREQUENT = 2000
+#: Pieces that a task remembers to settle equal ones itself; it starts anew when they are more.
+SENT_PIECES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -95,50 +101,113 @@ def _anchor_rows(unit: Unit) -> Callable:
 
 
 def _pieces(unit: Unit, n_groups: int) -> Callable:
-    """Pieces of repeated anchors, those of one batch and group together in one compressed row."""
+    """Pieces of repeated anchors, those of one batch and group together in one compressed row.
+
+    A piece that an earlier equal one precedes in the same task repeats as a whole: its
+    span goes out at once, without text (``data`` is null). Pieces of frequent anchors
+    are cut into single windows, which spread over all groups by their content.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, unpack = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+        sent: dict[int, tuple] = {}  # the earliest piece sent, by its hash
         for batch in batches:
             held: dict[int, list] = {}
+            settled: list[tuple] = []
+
+            def add(prints: np.ndarray, groups_: np.ndarray, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+                """Hold pieces (given by their first and last symbols) for their groups; tells which ones were new."""
+                new = np.zeros(len(prints), bool)
+                begin, size = first - firsts[text], last - first + 1
+                for i, (key, k, at, n) in enumerate(zip(prints.tolist(), text.tolist(), begin.tolist(), size.tolist(), strict=True)):
+                    own = (ids[low + k], rows[low + k], at)
+                    before = sent.get(key)
+                    if before is None or own < before:
+                        new[i] = True
+                        sent[key] = own
+                        if groups_ is not None:
+                            piece = own_bytes[starts[first[i]]:ends[last[i]]]
+                            held.setdefault(int(groups_[i]), []).append((*own, n, key, piece))
+                    elif own != before:
+                        if settled and settled[-1][0] == own[1] and settled[-1][1] <= at <= settled[-1][2]:
+                            settled[-1] = (own[1], settled[-1][1], max(settled[-1][2], at + n))
+                        else:
+                            settled.append((own[1], at, at + n))
+                return new
+
             texts = pa.array([unpack.decompress(t.as_py()) for t in batch.column(2)], pa.binary())
-            ids, rows, wanted = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+            ids, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            wanted, frequent = batch.column(3), batch.column(4)
             for low, high in groups(texts):
-                own = Texts.of(texts[low:high])
-                values, starts, ends, firsts = unit.symbols(own)
+                own_texts = Texts.of(texts[low:high])
+                own_bytes = own_texts.data.tobytes()
+                values, starts, ends, firsts = unit.symbols(own_texts)
+                sums = running_sums(values) if unit.words else own_texts.sums()
                 anchors, first, last = anchored(values, firsts, unit)
                 text = np.searchsorted(firsts, first, side="right") - 1
                 bounds = np.searchsorted(text, np.arange(high - low + 1))
+                use, often = [], []
                 for k in range(high - low):
-                    at = slice(bounds[k], bounds[k + 1])
-                    use = at.start + np.flatnonzero(np.isin(anchors[at].view(np.int64), wanted[low + k].values))
-                    for i in use:
-                        group = int(anchors[i] % np.uint64(n_groups))
-                        piece = own.data[starts[first[i]]:ends[last[i] + unit.window - 1]].tobytes()
-                        held.setdefault(group, []).append((ids[low + k], rows[low + k], first[i] - firsts[k], piece))
+                    names = anchors[bounds[k]:bounds[k + 1]].view(np.int64)
+                    at = np.flatnonzero(np.isin(names, wanted[low + k].values))
+                    use.append(bounds[k] + at)
+                    often.append(np.isin(names[at], frequent[low + k].values))
+                use, often = np.concatenate(use), np.concatenate(often)
+                text, first, last = text[use], first[use], last[use]
+                prints = hashes(sums, first, last + unit.window)
+                rare = ~often
+                add(prints[rare], anchors[use[rare]] % np.uint64(n_groups), text[rare], first[rare], last[rare] + unit.window - 1)
+                new = np.flatnonzero(often)
+                new = new[add(prints[new], None, text[new], first[new], last[new] + unit.window - 1)]
+                n = last[new] - first[new] + 1
+                single = np.repeat(first[new] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                prints = hashes(sums, single, single + unit.window)
+                # mixed again, since a piece of one window has that window's hash and was noted above
+                add(mix(prints), prints % np.uint64(n_groups), np.repeat(text[new], n), single, single + unit.window - 1)
+                if len(sent) > SENT_PIECES:
+                    sent.clear()
             for group, found in held.items():
-                id_, row, start, piece = zip(*found, strict=True)
-                yield pa.RecordBatch.from_pydict({
-                    "group": pa.array([group], pa.int32()), "ids": pa.array([id_], pa.list_(pa.int64())),
-                    "rows": pa.array([row], pa.list_(pa.int64())), "starts": pa.array([start], pa.list_(pa.int64())),
-                    "sizes": pa.array([[len(p) for p in piece]], pa.list_(pa.int32())), "data": [pack.compress(b"".join(piece))]})
+                id_, row, start, count, print_, piece = zip(*found, strict=True)
+                yield _piece_row(group, id_, row, start, count, np.array(print_, np.uint64).view(np.int64),
+                                 [len(p) for p in piece], pack.compress(b"".join(piece)))
+            if settled:
+                row, start, end = zip(*settled, strict=True)
+                yield _piece_row(row[0] % n_groups, [], row, start, np.subtract(end, start), [], [], None)
 
     return each
 
 
+PIECES = ("group int, ids array<bigint>, rows array<bigint>, starts array<bigint>, counts array<bigint>, "
+          "prints array<bigint>, sizes array<int>, data binary")
+
+
+def _piece_row(group: int, *columns) -> pa.RecordBatch:
+    *lists, data = columns
+    kinds = [pa.int64()] * 5 + [pa.int32()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([group], pa.int32()), *[pa.array([c], pa.list_(kind)) for c, kind in zip(lists, kinds, strict=True)],
+         pa.array([data], pa.binary())], ["group", "ids", "rows", "starts", "counts", "prints", "sizes", "data"])
+
+
 def _removed(unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> Callable:
     """Spans (row, first, last) of symbols to remove, from the pieces of whole groups in order."""
-    def spans(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def spans(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        ids, rows, starts, sizes = (np.concatenate([b.column(c).flatten().to_numpy() for b in held]) for c in range(1, 5))
-        data = np.frombuffer(b"".join(unpack.decompress(d.as_py()) for b in held for d in b.column(5)), np.uint8)
+        ids, rows, starts, counts, prints, sizes = (
+            np.concatenate([b.column(c).flatten().to_numpy() for b in held]) for c in range(1, 7))
+        data = np.frombuffer(b"".join(unpack.decompress(d.as_py()) for b in held for d in b.column(7)), np.uint8)
         begins = np.cumsum(sizes, dtype=np.int64) - sizes
         order = np.lexsort((starts, rows, ids))  # the order in which windows count as earlier
         new = np.ones(len(order), bool)
-        new[1:] = (rows[order][1:] != rows[order][:-1]) | (starts[order][1:] != starts[order][:-1])
+        new[1:] = ((rows[order][1:] != rows[order][:-1]) | (starts[order][1:] != starts[order][:-1])
+                   | (counts[order][1:] != counts[order][:-1]))
         order = order[new]
+        later = repeats(prints[order])[1]  # whole pieces that occur earlier need no index
+        whole, order = order[later], order[~later]
+        yield _span_rows(rows[whole], starts[whole], starts[whole] + counts[whole])
         rows, starts, sizes, begins = rows[order], starts[order], sizes[order].astype(np.int64), begins[order]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         texts = Texts(data[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets)
+        del data
         again = index(texts, unit)  # the first symbols of windows that occur earlier
         firsts = unit.symbols(texts)[3] if unit.words else offsets
         piece = np.searchsorted(firsts, again, side="right") - 1
@@ -147,35 +216,43 @@ def _removed(unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> Callable
         new[1:] = (piece[1:] != piece[:-1]) | (begin[1:] > begin[:-1] + unit.window)
         at = np.flatnonzero(new)
         to = begin[np.append(at[1:], len(begin))[:len(at)] - 1] + unit.window
-        return pa.RecordBatch.from_pydict({"row": rows[piece[at]], "first": begin[at], "last": to})
+        yield _span_rows(rows[piece[at]], begin[at], to)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
         for batch in batches:
             for k, group in enumerate(batch.column(0).to_pylist()):
+                one = batch.slice(k, 1)
+                if not one.column(7)[0].is_valid:
+                    row, start, count = (one.column(c).flatten().to_numpy() for c in (2, 3, 4))
+                    yield _span_rows(row, start, start + count)
+                    continue
                 if held and group != current:
-                    yield spans(held)
+                    yield from spans(held)
                     held = []
                 current = group
-                held.append(batch.slice(k, 1))
+                held.append(one)
         if held:
-            yield spans(held)
+            yield from spans(held)
 
     return each
 
 
+def _span_rows(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"row": row, "first": first, "last": last})
+
+
 def repeated_spans(documents: DataFrame, unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> DataFrame:
     """(row, spans) of symbols that earlier windows cover, for documents (id, row, text, packed)."""
-    own = Window.partitionBy("anchor").orderBy("row")
-    anchors = documents.select("row", "text").mapInArrow(_anchor_rows(unit), "anchor bigint, row bigint, often boolean")
-    wanted = stored(anchors.withColumns({"before": F.lag("row").over(own), "after": F.lead("row").over(own)})
-                    .filter("often or before is not null or after is not null")
-                    .groupBy("row").agg(F.collect_list("anchor").alias("anchors")))
+    anchors = stored(documents.select("row", "text").mapInArrow(_anchor_rows(unit), "anchor bigint, row bigint, often boolean"))
+    repeated = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("often").alias("often"))
+                .filter("often or n > 1").select("anchor", (F.col("n") > FREQUENT).alias("frequent")))
+    wanted = stored(anchors.select("anchor", "row").join(repeated, "anchor").groupBy("row").agg(
+        F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
     n = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
     n_groups = n * (8 * unit.window if unit.words else 3 * unit.window // 2) // GROUP_BYTES + 1
     pieces = (documents.select("id", "row", "packed").join(wanted.hint("shuffle_hash"), "row")
-              .select("id", "row", "packed", "anchors").mapInArrow(
-                  _pieces(unit, n_groups), "group int, ids array<bigint>, rows array<bigint>, starts array<bigint>, sizes array<int>, data binary"))
+              .select("id", "row", "packed", "anchors", "frequent").mapInArrow(_pieces(unit, n_groups), PIECES))
     spans = pieces.repartition("group").sortWithinPartitions("group").mapInArrow(
         _removed(unit, index), "row bigint, first bigint, last bigint")
     return stored(spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))

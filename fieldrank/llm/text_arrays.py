@@ -97,9 +97,7 @@ class Texts:
 
     def sums(self) -> np.ndarray:
         """Running polynomial sums of the bytes, from which ``hashes`` takes any piece's hash."""
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * powers(_BASE, len(self.data)), out=out[1:])
-        return out
+        return running_sums(_BYTE_VALUES[self.data])
 
     def letter_sums(self) -> np.ndarray:
         """Running sums of scrambled bytes whatever their order, for a second, independent check of equal hashes."""
@@ -108,6 +106,13 @@ class Texts:
         return out
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of scrambled values, from which ``hashes`` takes the hash of any run of them."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=out[1:])
+    return out
+
+
 def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the pieces from starts to ends; equal bytes have equal hashes wherever they stand."""
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
