@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.llm.tables import LAST, free_name, stored
-from fieldrank.llm.text_arrays import Texts, covered, grams, groups, hashes, mix, repeats, running_sums
+from fieldrank.llm.text_arrays import Texts, covered, groups, hashes, mix, repeats, run_hashes, running_sums
 
 #: Bytes of pieces that one group indexes, on average.
 GROUP_BYTES = 3 << 20
@@ -61,7 +61,7 @@ def anchored(values: np.ndarray, firsts: np.ndarray, unit: Unit) -> tuple[np.nda
     n = len(values) - unit.window + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    own = grams(values, unit.anchor)
+    own = run_hashes(running_sums(values), unit.anchor)
     bits = np.uint64(max(1, len(own)).bit_length())
     smallest = (own >> bits << bits) | np.arange(len(own), dtype=np.uint64)
     width, reach = unit.window - unit.anchor + 1, 1

@@ -118,6 +118,11 @@ def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(sums: np.ndarray, n: int) -> np.ndarray:
+    """What ``hashes`` gives for every n consecutive values, at a cost that does not depend on n."""
+    return mix((sums[n:] - sums[:-n]) * powers(_BASE_INVERSE, len(sums))[:max(0, len(sums) - n)] + np.uint64(n))
+
+
 def grams(values: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every n consecutive values (len(values) - n + 1 of them)."""
     size = max(0, len(values) - n + 1)

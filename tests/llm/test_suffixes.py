@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldrank.llm import suffix_array, suffix_tree
+from fieldrank.llm import repeated_text, suffix_array, suffix_tree
 from fieldrank.llm.repeated_text import Unit
 from fieldrank.llm.text_arrays import Texts
 from tests.llm.rows import odd_documents
@@ -63,10 +63,12 @@ def brute(rows, window, split, join):
     return sorted([(d, *kept[1 << 63 if d is None else d, t or ""]) for d, t in rows], key=str)
 
 
+@pytest.mark.parametrize("frequent", [1, repeated_text.FREQUENT])
 @pytest.mark.parametrize("drop, window, split, join", [
     (suffix_tree.drop_repeated_passages, 20, lambda t: re.findall(rb"[^\x20\x09-\x0D]+", t.encode()), b" ".join),
     (suffix_array.drop_repeated_bytes, 100, lambda t: list(t.encode()), bytes)])
-def test_repeats_are_removed(spark, drop, window, split, join):
+def test_repeats_are_removed(spark, drop, window, split, join, frequent, monkeypatch):
+    monkeypatch.setattr(repeated_text, "FREQUENT", frequent)
     rows = odd_documents()
     documents = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id bigint, text string, spans string")
     out = drop(documents)
