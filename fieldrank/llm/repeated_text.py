@@ -114,7 +114,7 @@ def _pieces(unit: Unit, n_groups: int) -> Callable:
             held: dict[int, list] = {}
             settled: list[tuple] = []
 
-            def add(prints: np.ndarray, groups_: np.ndarray, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            def add(prints: np.ndarray, names: np.ndarray | None, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
                 """Hold pieces (given by their first and last symbols) for their groups; tells which ones were new."""
                 new = np.zeros(len(prints), bool)
                 begin, size = first - firsts[text], last - first + 1
@@ -124,9 +124,10 @@ def _pieces(unit: Unit, n_groups: int) -> Callable:
                     if before is None or own < before:
                         new[i] = True
                         sent[key] = own
-                        if groups_ is not None:
+                        if names is not None:
                             piece = own_bytes[starts[first[i]]:ends[last[i]]]
-                            held.setdefault(int(groups_[i]), []).append((*own, n, key, piece))
+                            name = int(names[i])
+                            held.setdefault(name % n_groups, []).append((*own, n, key, name, piece))
                     elif own != before:
                         if settled and settled[-1][0] == own[1] and settled[-1][1] <= at <= settled[-1][2]:
                             settled[-1] = (own[1], settled[-1][1], max(settled[-1][2], at + n))
@@ -155,46 +156,46 @@ def _pieces(unit: Unit, n_groups: int) -> Callable:
                 text, first, last = text[use], first[use], last[use]
                 prints = hashes(sums, first, last + unit.window)
                 rare = ~often
-                add(prints[rare], anchors[use[rare]] % np.uint64(n_groups), text[rare], first[rare], last[rare] + unit.window - 1)
+                add(prints[rare], anchors[use[rare]], text[rare], first[rare], last[rare] + unit.window - 1)
                 new = np.flatnonzero(often)
                 new = new[add(prints[new], None, text[new], first[new], last[new] + unit.window - 1)]
                 n = last[new] - first[new] + 1
                 single = np.repeat(first[new] - np.cumsum(n) + n, n) + np.arange(n.sum())
                 prints = hashes(sums, single, single + unit.window)
                 # mixed again, since a piece of one window has that window's hash and was noted above
-                add(mix(prints), prints % np.uint64(n_groups), np.repeat(text[new], n), single, single + unit.window - 1)
+                add(mix(prints), prints, np.repeat(text[new], n), single, single + unit.window - 1)
                 if len(sent) > SENT_PIECES:
                     sent.clear()
             for group, found in held.items():
-                id_, row, start, count, print_, piece = zip(*found, strict=True)
+                id_, row, start, count, print_, name, piece = zip(*found, strict=True)
                 yield _piece_row(group, id_, row, start, count, np.array(print_, np.uint64).view(np.int64),
-                                 [len(p) for p in piece], pack.compress(b"".join(piece)))
+                                 np.array(name, np.uint64).view(np.int64), [len(p) for p in piece], pack.compress(b"".join(piece)))
             if settled:
                 row, start, end = zip(*settled, strict=True)
-                yield _piece_row(row[0] % n_groups, [], row, start, np.subtract(end, start), [], [], None)
+                yield _piece_row(row[0] % n_groups, [], row, start, np.subtract(end, start), [], [], [], None)
 
     return each
 
 
 PIECES = ("group int, ids array<bigint>, rows array<bigint>, starts array<bigint>, counts array<bigint>, "
-          "prints array<bigint>, sizes array<int>, data binary")
+          "prints array<bigint>, anchors array<bigint>, sizes array<int>, data binary")
 
 
 def _piece_row(group: int, *columns) -> pa.RecordBatch:
     *lists, data = columns
-    kinds = [pa.int64()] * 5 + [pa.int32()]
+    kinds = [pa.int64()] * 6 + [pa.int32()]
     return pa.RecordBatch.from_arrays(
         [pa.array([group], pa.int32()), *[pa.array([c], pa.list_(kind)) for c, kind in zip(lists, kinds, strict=True)],
-         pa.array([data], pa.binary())], ["group", "ids", "rows", "starts", "counts", "prints", "sizes", "data"])
+         pa.array([data], pa.binary())], ["group", "ids", "rows", "starts", "counts", "prints", "anchors", "sizes", "data"])
 
 
 def _removed(unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> Callable:
     """Spans (row, first, last) of symbols to remove, from the pieces of whole groups in order."""
     def spans(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        ids, rows, starts, counts, prints, sizes = (
-            np.concatenate([b.column(c).flatten().to_numpy() for b in held]) for c in range(1, 7))
-        data = np.frombuffer(b"".join(unpack.decompress(d.as_py()) for b in held for d in b.column(7)), np.uint8)
+        ids, rows, starts, counts, prints, anchors, sizes = (
+            np.concatenate([b.column(c).flatten().to_numpy() for b in held]) for c in range(1, 8))
+        data = np.frombuffer(b"".join(unpack.decompress(d.as_py()) for b in held for d in b.column(8)), np.uint8)
         begins = np.cumsum(sizes, dtype=np.int64) - sizes
         order = np.lexsort((starts, rows, ids))  # the order in which windows count as earlier
         new = np.ones(len(order), bool)
@@ -204,6 +205,9 @@ def _removed(unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> Callable
         later = repeats(prints[order])[1]  # whole pieces that occur earlier need no index
         whole, order = order[later], order[~later]
         yield _span_rows(rows[whole], starts[whole], starts[whole] + counts[whole])
+        order = order[repeats(anchors[order])[0]]  # equal windows would have equal anchors in two pieces
+        if not len(order):
+            return
         rows, starts, sizes, begins = rows[order], starts[order], sizes[order].astype(np.int64), begins[order]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         texts = Texts(data[np.repeat(begins - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets)
@@ -223,7 +227,7 @@ def _removed(unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> Callable
         for batch in batches:
             for k, group in enumerate(batch.column(0).to_pylist()):
                 one = batch.slice(k, 1)
-                if not one.column(7)[0].is_valid:
+                if not one.column(8)[0].is_valid:
                     row, start, count = (one.column(c).flatten().to_numpy() for c in (2, 3, 4))
                     yield _span_rows(row, start, start + count)
                     continue
