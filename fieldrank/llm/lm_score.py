@@ -1,20 +1,24 @@
 """Score documents by masked pseudo-likelihood: how well each word fits the words on both sides.
 
 1. Word counts over all documents choose the vocabulary. Frequent words get an id of
-   their own; the others share ids by hash.
+   their own, more of them the more distinct words there are; the others share ids by hash.
 2. A small network sees three words to the left and three to the right of a gap and
    predicts the missing one. Every task trains its copy on all of its documents, and
    the copies are averaged by their number of words; a few rounds make one model.
 3. Every word of every document is masked in turn, and the log-probabilities of the
-   true words add up to the document's score.
+   true words add up to the document's score. A word on a shared id has that id's
+   probability times its own part of the id's occurrences, joined from the word counts.
 
 Word probabilities are exact: an id is a class and a member, predicted one after the
-other. Only the vocabulary and the weights, both of fixed size, pass through the driver.
+other. Only the frequent words and the weights pass through the driver; they grow with
+the square root of the number of distinct words. The counts of all words stay in Spark.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +26,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.llm.tables import free_name, stored
-from fieldrank.llm.text_arrays import Texts, groups, hashes, mix
+from fieldrank.llm.text_arrays import Texts, groups, hashes, per_text
 
+#: Classes, and ids in them, of the smallest model.
 CLASSES = 32
 WORDS = CLASSES * CLASSES
-#: Ids that infrequent words share.
-SHARED = 128
+#: One of so many ids is shared by infrequent words.
+SHARED_PART = 8
+#: Occurrences that each shared id keeps for words that the corpus does not have.
+UNSEEN = 0.5
 SIDE = 3
 WIDTH = 16
 ROUNDS = 2
 BATCH = 4096
+#: Multiplications in one matrix product; larger ones start threads, which costs more than it saves here.
+PRODUCT = 1 << 18
 RATE = 0.01
 #: Pieces in which weights are averaged, each in one task.
 PIECES = 8
 
-SHAPES = {"words": (WORDS + 1, WIDTH), "places": (2 * SIDE, WIDTH), "base": (WIDTH,), "classes": (WIDTH, CLASSES),
-          "class_base": (CLASSES,), "members": (WIDTH, CLASSES), "member_base": (CLASSES, CLASSES)}
 OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
 
 
+def n_classes(distinct: int) -> int:
+    """Classes for a corpus of so many distinct words; the ids are the square of it."""
+    return max(CLASSES, math.ceil(4 * distinct ** 0.25))
+
+
+def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    return {"words": (classes ** 2 + 1, WIDTH), "places": (2 * SIDE, WIDTH), "base": (WIDTH,), "classes": (WIDTH, classes),
+            "class_base": (classes,), "members": (WIDTH, classes), "member_base": (classes, classes)}
+
+
 class Network:
     """The bidirectional window network, its weights views of one flat array."""
 
-    def __init__(self, weights: np.ndarray):
-        self.weights, at = weights, 0
-        for name, shape in SHAPES.items():
+    def __init__(self, weights: np.ndarray, n_classes: int = CLASSES):
+        self.weights, self.n_classes, at = weights, n_classes, 0
+        self.part = max(1, PRODUCT // (WIDTH * n_classes))  # words worked on at a time
+        for name, shape in _shapes(n_classes).items():
             size = int(np.prod(shape))
             setattr(self, name, weights[at:at + size].reshape(shape))
             at += size
@@ -54,76 +72,104 @@ class Network:
     @classmethod
     def initial(cls, counts: np.ndarray) -> Network:
         """Small random weights; the biases alone predict words by their frequency."""
-        size = sum(int(np.prod(s)) for s in SHAPES.values())
-        own = cls(np.random.default_rng(1).normal(0, 0.1, size).astype(np.float32))
+        n = math.isqrt(len(counts))
+        size = sum(int(np.prod(s)) for s in _shapes(n).values())
+        own = cls(np.random.default_rng(1).normal(0, 0.1, size).astype(np.float32), n)
         own.places += 1
-        table = counts.reshape(CLASSES, CLASSES) + 1.0
+        table = counts.reshape(n, n) + 1.0
         own.class_base[:] = np.log(table.sum(1) / table.sum())
         own.member_base[:] = np.log(table / table.sum(1, keepdims=True))
         return own
 
     def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple:
-        inner = np.tanh(np.einsum("pnw,pw->nw", self.words[around], self.places) + self.base)
-        shares = []
-        for logits in (inner @ self.classes + self.class_base, inner @ self.members + self.member_base[ids // CLASSES]):
-            logits = np.exp(logits - logits.max(1, keepdims=True))
-            shares.append(logits / logits.sum(1, keepdims=True))
+        inner = self.base + np.zeros((len(ids), 1), self.base.dtype)
+        for near, place in zip(around, self.places, strict=True):
+            inner += self.words.take(near, 0) * place
+        inner, shares = np.tanh(inner), []
+        for weights, base in ((self.classes, self.class_base), (self.members, self.member_base.take(ids // self.n_classes, 0))):
+            share = inner @ weights
+            share += base
+            share -= share.max(1, keepdims=True)
+            np.exp(share, out=share)
+            share /= share.sum(1, keepdims=True)
+            shares.append(share)
         rows = np.arange(len(ids))
-        score = np.log(shares[0][rows, ids // CLASSES]) + np.log(shares[1][rows, ids % CLASSES])
+        score = np.log(shares[0][rows, ids // self.n_classes]) + np.log(shares[1][rows, ids % self.n_classes])
         return inner, shares, rows, score
 
     def log_probabilities(self, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Of each id, given the ids around it."""
-        return self._forward(around, ids)[3]
+        return np.concatenate([np.empty(0, self.weights.dtype), *(
+            self._forward(around[:, at:at + self.part], ids[at:at + self.part])[3] for at in range(0, len(ids), self.part))])
 
     def gradient(self, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability, for all weights."""
+        out = Network(np.zeros_like(self.weights), self.n_classes)
+        order = np.argsort(ids)  # a class's words stand together
+        around, ids = around[:, order], ids[order]
+        for at in range(0, len(ids), self.part):
+            self._add_gradient(out, around[:, at:at + self.part], ids[at:at + self.part])
+        out.weights /= len(ids)
+        return out.weights
+
+    def _add_gradient(self, out: Network, around: np.ndarray, ids: np.ndarray) -> None:
         inner, (of_class, of_member), rows, _ = self._forward(around, ids)
-        out = Network(np.zeros_like(self.weights))
-        of_class[rows, ids // CLASSES] -= 1
-        of_member[rows, ids % CLASSES] -= 1
-        of_class /= len(ids)
-        of_member /= len(ids)
-        out.classes[:], out.class_base[:] = inner.T @ of_class, of_class.sum(0)
-        out.members[:] = inner.T @ of_member
-        out.member_base[:] = (np.arange(CLASSES)[:, None] == ids // CLASSES).astype(np.float32) @ of_member
+        of_class[rows, ids // self.n_classes] -= 1
+        of_member[rows, ids % self.n_classes] -= 1
+        out.classes += inner.T @ of_class
+        out.class_base += of_class.sum(0)
+        out.members += inner.T @ of_member
+        present, first = np.unique(ids // self.n_classes, return_index=True)
+        out.member_base[present] += np.add.reduceat(of_member, first)
         back = (of_class @ self.classes.T + of_member @ self.members.T) * (1 - inner ** 2)
-        out.base[:] = back.sum(0)
+        out.base += back.sum(0)
+        words = out.words.reshape(-1)
         for place, near in enumerate(around):
-            out.places[place] = np.einsum("nw,nw->w", self.words[near], back)
-            for k in range(WIDTH):
-                out.words[:, k] += np.bincount(near, back[:, k] * self.places[place, k], minlength=WORDS + 1)
-        return out.weights
+            out.places[place] += np.einsum("nw,nw->w", self.words.take(near, 0), back)
+            np.add.at(words, (near[:, None] * WIDTH + np.arange(WIDTH)).ravel(), (back * self.places[place]).ravel())
 
 
 class Vocabulary:
     """Ids of words, from the hashes of the most frequent ones in descending order."""
 
-    def __init__(self, frequent: np.ndarray):
+    def __init__(self, frequent: np.ndarray, n_classes: int):
         self.order = np.argsort(frequent)
         self.frequent = frequent[self.order]
+        self.shared = n_classes ** 2 // SHARED_PART
+        self.first_shared = n_classes ** 2 - self.shared
 
     def ids(self, words: np.ndarray) -> np.ndarray:
-        shared = (WORDS - SHARED + mix(words) % np.uint64(SHARED)).astype(np.int64)
+        shared = self.first_shared + words.view(np.int64) % self.shared
         if not len(self.frequent):
             return shared
         at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
         return np.where(self.frequent[at] == words, self.order[at], shared)
 
 
+@dataclass(frozen=True)
+class Model:
+    """What training finds; only ``infrequent`` is a table, and grows with the distinct words."""
+
+    n_classes: int
+    frequent: np.ndarray  #: hashes of the words with an id of their own
+    weights: np.ndarray
+    occurrences: np.ndarray  #: of all words on each shared id
+    infrequent: DataFrame  #: (word, n) of the words on shared ids
+
+
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     low = texts.lower()
     starts, ends, firsts = low.words()
     return hashes(low.sums(), starts, ends), firsts
 
 
-def _gaps(ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Ids around every word, one row for each place; WORDS where the text ends."""
+def _gaps(ids: np.ndarray, firsts: np.ndarray, outside: int) -> np.ndarray:
+    """Ids around every word, one row for each place; ``outside`` where the text ends."""
     text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    around = np.full((len(OFFSETS), len(ids)), WORDS, np.int64)
+    around = np.full((len(OFFSETS), len(ids)), outside, np.int64)
     for place, k in enumerate(OFFSETS):
         to, of = (slice(None, -k), slice(k, None)) if k > 0 else (slice(-k, None), slice(None, k))
-        around[place, to] = np.where(text[to] == text[of], ids[of], WORDS)
+        around[place, to] = np.where(text[to] == text[of], ids[of], outside)
     return around
 
 
@@ -138,18 +184,18 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.select(text).mapInArrow(each, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _trained(documents: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, text: str) -> np.ndarray:
+def _trained(documents: DataFrame, classes: int, vocabulary: np.ndarray, weights: np.ndarray, text: str) -> np.ndarray:
     """The average of the weights that every task reaches from ``weights`` on its own documents."""
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own = Vocabulary(shared.value[0]), Network(shared.value[1].copy())
+        words, own = Vocabulary(shared.value[0], classes), Network(shared.value[1].copy(), classes)
         mean, spread, step, n = np.zeros_like(own.weights), np.zeros_like(own.weights), 0, 0
         for batch in batches:
             for low, high in groups(batch.column(0)):
                 found, firsts = _words(Texts.of(batch.column(0)[low:high]))
                 ids = words.ids(found)
-                around, order = _gaps(ids, firsts), np.random.default_rng(step).permutation(len(ids))
+                around, order = _gaps(ids, firsts, classes ** 2), np.random.default_rng(step).permutation(len(ids))
                 for at in range(0, len(ids), BATCH):
                     use = order[at:at + BATCH]
                     slope, step = own.gradient(around[:, use], ids[use]), step + 1
@@ -181,43 +227,68 @@ def _trained(documents: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
     return np.concatenate([np.frombuffer(p.weights) / p.n for p in sorted(parts)]).astype(np.float32)
 
 
-def train(documents: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary and weights of a model of all documents."""
+def train(documents: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Model:
+    """A model of all documents."""
     counts = stored(count_words(documents, text))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - SHARED).collect()
+    classes = n_classes(counts.count())
+    shared = classes ** 2 // SHARED_PART
+    top = counts.orderBy(F.desc("n"), "word").limit(classes ** 2 - shared).collect()
+    infrequent = counts.filter((F.col("n") < top[-1].n) | ((F.col("n") == top[-1].n) & (F.col("word") > top[-1].word))) if top else counts
+    occurrences = np.zeros(shared)
+    for r in infrequent.groupBy(F.pmod("word", F.lit(shared)).alias("id")).agg(F.sum("n").alias("n")).collect():
+        occurrences[r.id] = r.n
     frequent = np.array([r.word for r in top], np.int64).view(np.uint64)
-    ids = np.zeros(WORDS)
-    ids[:len(top)] = [r.n for r in top]
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - ids.sum()
-    ids[WORDS - SHARED:] += rest / SHARED
-    weights = Network.initial(ids).weights
+    own = np.zeros(classes ** 2 - shared)
+    own[:len(top)] = [r.n for r in top]
+    weights = Network.initial(np.concatenate([own, occurrences])).weights
     for _ in range(rounds):
-        weights = _trained(documents, frequent, weights, text)
-    return frequent, weights
+        weights = _trained(documents, classes, frequent, weights, text)
+    return Model(classes, frequent, weights, occurrences, infrequent)
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add n_words, log_probability (the sum over all words) and mean_log_probability to the documents.
 
     Columns of the same names are replaced. A text without words has the sum 0 and no mean.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    classes = model.n_classes
+    shared = documents.sparkSession.sparkContext.broadcast((model.frequent, model.weights, np.log(model.occurrences + UNSEEN)))
 
     def each(texts: pa.Array) -> pa.Array:
-        words, own = Vocabulary(shared.value[0]), Network(shared.value[1])
-        n, sums = [np.empty(0, np.int64)], [np.empty(0)]
+        frequent, weights, occurrences = shared.value
+        words, own = Vocabulary(frequent, classes), Network(weights, classes)
+        n, n_shared, sums = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
         for low, high in groups(texts):
             found, firsts = _words(Texts.of(texts[low:high]))
             ids = words.ids(found)
-            around = _gaps(ids, firsts)
-            scores = [own.log_probabilities(around[:, at:at + BATCH], ids[at:at + BATCH]) for at in range(0, len(ids), BATCH)]
-            total = np.concatenate([np.zeros(1), *scores]).cumsum(dtype=np.float64)
+            around = _gaps(ids, firsts, classes ** 2)
+            scores = own.log_probabilities(around, ids).astype(np.float64)
+            rare = ids >= words.first_shared
+            scores[rare] -= occurrences[ids[rare] - words.first_shared]
             n.append(np.diff(firsts))
+            n_shared.append(per_text(rare, firsts))
+            total = np.concatenate([np.zeros(1), scores.cumsum()])
             sums.append(total[firsts[1:]] - total[firsts[:-1]])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(sums))], ["n", "sum"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in (n, n_shared, sums)], ["n", "n_shared", "sum"])
 
-    name = free_name(documents, "fit")
-    of, added = F.arrow_udf(each, "struct<n: bigint, sum: double>")(F.col(text)), ("n_words", "log_probability", "mean_log_probability")
-    return documents.withColumn(name, of).select(
-        *[c for c in documents.columns if c not in added], F.col(name)["n"].alias("n_words"), F.col(name)["sum"].alias("log_probability"),
-        F.try_divide(F.col(name)["sum"], F.col(name)["n"]).alias("mean_log_probability"))
+    def infrequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(shared.value[0], classes)
+        for batch in batches:
+            rows = batch.column(0).to_numpy()
+            for low, high in groups(batch.column(1)):
+                found, firsts = _words(Texts.of(batch.column(1)[low:high]))
+                rare = words.ids(found) >= words.first_shared
+                yield pa.RecordBatch.from_pydict({
+                    "row": np.repeat(rows[low:high], per_text(rare, firsts)), "word": found[rare].view(np.int64)})
+
+    row, name, part = (free_name(documents, c) for c in ("fit_row", "fit", "fit_part"))
+    keyed = documents.withColumn(row, F.xxhash64(*documents.columns))
+    # The mean, since repeated rows have one key and send their words as often.
+    parts = (keyed.select(row, text).mapInArrow(infrequent, "row bigint, word bigint")
+             .join(model.infrequent.hint("shuffle_hash"), "word", "left")
+             .groupBy(F.col("row").alias(row)).agg(F.avg(F.log(F.coalesce("n", F.lit(UNSEEN)))).alias(part)))
+    of, added = F.arrow_udf(each, "struct<n: bigint, n_shared: bigint, sum: double>")(F.col(text)), ("n_words", "log_probability", "mean_log_probability")
+    total = F.col(name)["sum"] + F.coalesce(F.col(part) * F.col(name)["n_shared"], F.lit(0.0))
+    return keyed.withColumn(name, of).join(parts.hint("shuffle_hash"), row, "left").select(
+        *[c for c in documents.columns if c not in added], F.col(name)["n"].alias("n_words"), total.alias("log_probability"),
+        F.try_divide(total, F.col(name)["n"]).alias("mean_log_probability"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from fieldrank.llm.lm_score import CLASSES, OFFSETS, WORDS, Network, score, train
+from fieldrank.llm.lm_score import CLASSES, OFFSETS, WORDS, Network, n_classes, score, train
 from tests.llm.rows import odd_documents
 
 
@@ -45,6 +45,33 @@ def test_held_out_documents_fit_better_in_order(spark):
     assert np.mean([got[k] for k in range(20)]) > -np.log(50) + 1
 
 
+def test_infrequent_words_have_their_own_probabilities(spark):
+    rng = random.Random(2)
+    # Made-up words: 3,000 seldom ones, half of them ten times as frequent as the others, among 1,500 common ones.
+    seldom = [f"s{k}" for k in range(3000) for _ in range(10 if k % 2 else 1)]
+    found = seldom + [f"c{k}" for k in range(1500) for _ in range(40)]
+    rng.shuffle(found)
+    rows = [(k, " ".join(found[at:at + 100])) for k, at in enumerate(range(0, len(found), 100))]
+    model = train(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2), rounds=1)
+    assert len(model.frequent) + model.infrequent.count() == 4500
+
+    def text(kind, numbers):
+        return " ".join(f"{kind}{k}" for k in numbers)
+
+    texts = [text("c", range(0, 1500, 5)), text("s", range(1, 3000, 10)), text("s", range(0, 3000, 10)), text("unseen", range(300))]
+    documents = spark.createDataFrame([*enumerate(texts), (2, texts[2])], "doc_id int, text string")  # one row twice
+    got = sorted((r.doc_id, r.mean_log_probability) for r in score(documents, model).collect())
+    common, tenfold, single, again, unseen = (value for _, value in got)
+    assert common > tenfold + 0.7 and tenfold > single + 1.5 and single > unseen + 0.3
+    assert abs(single - again) < 1e-9
+    assert abs(single - np.log(1 / len(found))) < 1
+
+
+def test_own_ids_grow_with_distinct_words():
+    assert n_classes(0) == n_classes(900) == CLASSES
+    assert n_classes(400_000) ** 2 > 10_000 and n_classes(40_000_000) > 3 * n_classes(400_000)
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame([(*r, "x") for r in odd_documents()], "doc_id bigint, text string, fit string")
     out = score(documents, train(documents, rounds=1)).collect()
