@@ -23,11 +23,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, the smallest doc_id, of each group of near copies; of repeated rows, one."""
+    """Keep one document, the smallest doc_id, of each group of near copies; of repeated rows, one.
+
+    Near copies share at least 80% of their 5-word shingles.
+    """
     row = free_name(docs, "group_row")
     last = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
     keyed = docs.withColumn(row, F.coalesce(F.col("doc_id").cast("bigint"), last))  # no id: after all others
-    found = stored(similarity_join.similar_groups(keyed, doc_id=row))
+    found = stored(similarity_join.similar_groups(keyed, doc_id=row, words=5, percent=80))
     gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias(row)).distinct()
     kept = keyed.join(gone.hint("shuffle_hash"), row, "left_anti")
     if not found.groupBy("doc_id").count().filter("count > 1").isEmpty():
