@@ -246,6 +246,17 @@ def _span_rows(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Recor
     return pa.RecordBatch.from_pydict({"row": row, "first": first, "last": last})
 
 
+def cut_pieces(documents: DataFrame, wanted: DataFrame, unit: Unit, n_groups: int) -> DataFrame:
+    """The pieces of documents (id, row, packed) that hold their ``wanted`` anchors (row, anchors, frequent).
+
+    Which of two equal pieces goes to a group depends on the order of the documents, so
+    they are sorted: a task that runs again after a lost executor sends the same pieces.
+    """
+    return (documents.select("id", "row", "packed").join(wanted.hint("shuffle_hash"), "row")
+            .select("id", "row", "packed", "anchors", "frequent").sortWithinPartitions("id", "row")
+            .mapInArrow(_pieces(unit, n_groups), PIECES))
+
+
 def repeated_spans(documents: DataFrame, unit: Unit, index: Callable[[Texts, Unit], np.ndarray]) -> DataFrame:
     """(row, spans) of symbols that earlier windows cover, for documents (id, row, text, packed)."""
     anchors = stored(documents.select("row", "text").mapInArrow(_anchor_rows(unit), "anchor bigint, row bigint, often boolean"))
@@ -255,9 +266,7 @@ def repeated_spans(documents: DataFrame, unit: Unit, index: Callable[[Texts, Uni
         F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("frequent"), F.col("anchor"))).alias("frequent")))
     n = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
     n_groups = n * (8 * unit.window if unit.words else 3 * unit.window // 2) // GROUP_BYTES + 1
-    pieces = (documents.select("id", "row", "packed").join(wanted.hint("shuffle_hash"), "row")
-              .select("id", "row", "packed", "anchors", "frequent").mapInArrow(_pieces(unit, n_groups), PIECES))
-    spans = pieces.repartition("group").sortWithinPartitions("group").mapInArrow(
+    spans = cut_pieces(documents, wanted, unit, n_groups).repartition("group").sortWithinPartitions("group").mapInArrow(
         _removed(unit, index), "row bigint, first bigint, last bigint")
     return stored(spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 

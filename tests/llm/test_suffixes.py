@@ -5,11 +5,13 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from fieldrank.llm import repeated_text, suffix_array, suffix_tree
 from fieldrank.llm.repeated_text import Unit
 from fieldrank.llm.text_arrays import Texts
-from tests.llm.rows import odd_documents
+from tests.llm.rows import odd_documents, words
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -76,3 +78,17 @@ def test_repeats_are_removed(spark, drop, window, split, join, frequent, monkeyp
     got = sorted([(r.doc_id, r.n_symbols, r.n_removed, bytes(r.text)) for r in out.collect()], key=str)
     assert got == brute(rows, window, split, join)
     assert drop(documents.limit(0)).count() == 0
+
+
+def test_pieces_do_not_depend_on_the_order_of_documents(spark):
+    unit, shared = Unit(20, 5, True), words(1, 60)
+    texts = [" ".join(words(10 + k, 30) + shared + words(50 + k, 30)) for k in range(12)]
+    rows = [(k, 7 * k, text, zstandard.compress(text.encode())) for k, text in enumerate(texts)]
+
+    def pieces(rows):
+        documents = spark.createDataFrame(rows, "id bigint, row bigint, text string, packed binary").coalesce(1)
+        wanted = (documents.select("row", "text").mapInArrow(repeated_text._anchor_rows(unit), "anchor bigint, row bigint, often boolean")
+                  .groupBy("row").agg(F.collect_list("anchor").alias("anchors"), F.array().cast("array<bigint>").alias("frequent")))
+        return sorted(map(str, repeated_text.cut_pieces(documents, wanted, unit, 5).collect()))
+
+    assert pieces(rows) == pieces(rows[::-1])
