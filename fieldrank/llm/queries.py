@@ -11,6 +11,7 @@ from fieldrank.llm import (
     lm_score,
     mixing,
     quality,
+    secret_scan,
     similarity_join,
     suffix_array,
     suffix_tree,
@@ -84,3 +85,17 @@ def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> Da
     documents = _read(spark, source_dir, "documents").select("doc_id", "text")
     return suffix_array.drop_repeated_bytes(documents).select(
         "doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", F.size("spans").cast("bigint").alias("n_spans"), _digest("text"))
+
+
+def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts of the known shapes, a digest of their places, and all places."""
+    found = secret_scan.scan(_read(spark, source_dir, "documents").select("doc_id", "text"))
+    names = [kind for kind, *_ in secret_scan.BASE_KINDS]
+    base = F.filter("secrets", lambda s: s["order"] < len(names))
+
+    def count(order: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["order"] == order)).cast("bigint")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(names)],
+                        F.sha2(secret_scan.as_text(base).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.as_text(F.col("secrets")).alias("spans"))
