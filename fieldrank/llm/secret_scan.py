@@ -21,7 +21,7 @@ from fieldrank.llm.tables import free_name
 
 #: Kind, pattern, the group whose length counts, and the fewest characters it must have.
 BASE_KINDS = (
-    ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", r"""(?=[PSTApsta])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
@@ -41,7 +41,7 @@ ALLOWED = (
     r"^(md5|sha1|sha256|sha384|sha512)[-=]",
 )
 
-_STRINGS = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+_STRINGS = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 _FIRST = ord("+")
 #: n * log2(n) for the counts of a window, in whole 2**-20 bits, so that sums do not depend on their order.
 _SHARES = [round(n * math.log2(n) * (1 << 20)) if n else 0 for n in range(WINDOW + 1)]
@@ -49,19 +49,22 @@ _SHARES = [round(n * math.log2(n) * (1 << 20)) if n else 0 for n in range(WINDOW
 
 def _found(text: Column, pattern: str, group: int, least: int) -> Column:
     """(start, end, value) of the pattern's matches, in code points, if the group has ``least`` characters."""
-    regex = F.lit(pattern)
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
-                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string>>").alias("spans"))
+    none = F.array().cast("array<struct<start: int, end: int, value: string>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         low = state["at"] + F.length(piece["before"])
         high = low + F.coalesce(F.length(piece["match"]), F.lit(0))  # only text follows the last match
-        span = F.struct(low.alias("start"), high.alias("end"), piece["value"].alias("value"))
-        return F.struct(high.alias("at"), F.when(F.length(piece["value"]) >= least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        counted = F.length(F.regexp_extract(piece["match"], pattern, group) if group else piece["match"])
+        span = F.struct(low.alias("start"), high.alias("end"), piece["match"].alias("value"))
+        return F.struct(high.alias("at"), F.when(counted >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def placed(matches: Column) -> Column:
+        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("match"))
+        return F.when(F.size(matches) > 0, F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(none)
+
+    # bound to a name by way of an array of one, so that texts without a match are read only once
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), placed)[0]
 
 
 def _random_part(value: Column, bits: float) -> Column:
