@@ -24,7 +24,7 @@ from fieldrank.operators import metrics, signals
 from fieldrank.operators import visits as visit_ops
 from fieldrank.plans import features as fx
 from fieldrank.plans import model as order_model_lib
-from fieldrank.plans import refresh, reports
+from fieldrank.plans import cross_sell, explain, monitoring, refresh, reports, reps
 from fieldrank.plans.features import DEFAULT_AS_OF, LABEL
 from fieldrank.session import checkpoint_root, job_dir
 from fieldrank.sources import ingest
@@ -37,6 +37,8 @@ from fieldrank.streaming.upserts import nothing_written
 BACKFILL_DAYS = [dt.date(2026, 3, 6) + dt.timedelta(weeks=i) for i in range(12)]
 # Backtest days: every Friday from 2026-03-06 to 2026-05-15.
 BACKTEST_DAYS = BACKFILL_DAYS[:11]
+# Days of the walk-forward test: every fourth Friday from 2026-03-20 to 2026-05-15.
+WALK_FORWARD_DAYS = BACKFILL_DAYS[2::4]
 # First day merged by the incremental training-table job.
 INCREMENTAL_START = dt.date(2026, 3, 24)
 
@@ -300,6 +302,28 @@ def score_retailers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     return scored_snapshot(spark, source_dir, as_of).select("retailer_id", "probability", "priority_score")
 
 
+def score_explanations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How much each feature raised or lowered each retailer's score, by the saved model."""
+    model = order_model(spark, source_dir, as_of)
+    trees = explain.forest(spark, model, model_path(spark, source_dir))
+    return explain.score_explanations(today_features(spark, source_dir, as_of), model, trees)
+
+
+def training_serving_skew(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Where today's served features differ from the same features by the training rules."""
+    f = Feeds(spark, source_dir)
+    training = fx.today_features_point_in_time(f.retailers, f.weather, f.ndvi, f.pest_reports, f.visits, as_of, rounded=False)
+    return monitoring.training_serving_skew(today_features(spark, source_dir, as_of), training)
+
+
+def walk_forward_model_backtest(spark: SparkSession, source_dir: str, days=None, **params) -> DataFrame:
+    """Trains a model for each past day on what was known then, and tests it on the week after."""
+    def rows_of(day: dt.date) -> DataFrame:
+        return write_table(training_features_rows(spark, source_dir, day), job_dir(spark, source_dir, "walk_forward", f"as_of={day}"))
+
+    return monitoring.walk_forward_backtest(rows_of, days or WALK_FORWARD_DAYS, **params)
+
+
 def _standin_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.with_standin_score(training_features_rows(spark, source_dir, as_of))
 
@@ -435,6 +459,34 @@ def morning_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
                                    order_model(spark, source_dir, as_of), as_of)
 
 
+# ---------------------------------------------------------------------------
+# Field force
+# ---------------------------------------------------------------------------
+
+def rep_daily_route(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = reports.DEFAULT_PLAN_SIZE) -> DataFrame:
+    """Writes each rep's route for the day and returns all routes."""
+    f = Feeds(spark, source_dir)
+    routes = reps.rep_daily_route(scored_snapshot(spark, source_dir, as_of), f.rep_assignments, f.reps, as_of, n)
+    return write_table(routes, job_dir(spark, source_dir, "routes", f"as_of={as_of}", f"n={n}"))
+
+
+def plan_outcome_log(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Writes what came of every published plan by as_of, and returns it."""
+    f = Feeds(spark, source_dir)
+    return write_table(reps.plan_outcome_log(f.plan_history, f.visits, as_of),
+                       job_dir(spark, source_dir, "plan_outcomes", f"as_of={as_of}"))
+
+
+def rep_scorecard(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return reps.rep_scorecard(f.visits, f.retailers, f.rep_assignments, as_of)
+
+
+def cross_sell_products(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return cross_sell.cross_sell_products(f.retailers, f.sell_out, f.crop_catalog, k)
+
+
 # ---------------------------------------------------------------------------
 # Ingestion
 # ---------------------------------------------------------------------------
@@ -467,6 +519,11 @@ def ingest_sell_out(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_sell_out(spark, source_dir, _ingest_dir(spark, source_dir))
 
 
+def import_csv_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the CSV feeds of a folder as typed tables and returns the load report."""
+    return ingest.import_csv_feeds(spark, source_dir, job_dir(spark, source_dir, "imported"))
+
+
 # ---------------------------------------------------------------------------
 # Streams (each processes everything that has arrived, then stops)
 # ---------------------------------------------------------------------------

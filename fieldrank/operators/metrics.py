@@ -148,7 +148,7 @@ def classification_report(df: DataFrame, label: str, score: str, threshold: floa
 
     Rows '0', '1', 'accuracy' (value in f1, support all rows), 'macro avg' and
     'weighted avg'. A zero denominator gives 0; values are rounded to
-    ``digits`` decimals, ties to even.
+    ``digits`` decimals, ties of the exact binary value to even.
     """
     y = F.col(label)
     pred = F.col(score) > threshold
@@ -188,6 +188,7 @@ def classification_report(df: DataFrame, label: str, score: str, threshold: floa
         row("weighted avg", w("p0", "p1"), w("r0", "r1"), w("f0", "f1"), c("n")),
     )
     out = cls.select(F.explode(rows).alias("r")).select("r.*")
+    # format_number judges halves by the exact binary value: 0.1235, stored just below the half, becomes 0.123
     return out.select("label",
-                      *[F.bround(F.col(m), digits).alias(m) for m in ("precision", "recall", "f1")],
+                      *[F.format_number(F.col(m), digits).cast("double").alias(m) for m in ("precision", "recall", "f1")],
                       "support")

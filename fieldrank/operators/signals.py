@@ -124,15 +124,16 @@ def _offsets(n: int) -> Column:
 
 
 def rolling_weather(readings: DataFrame, window_days: int = 7,
-                    start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+                    start: DateLike | None = None, end: DateLike | None = None, rounded: bool = True) -> DataFrame:
     """Trailing-window weather for every district-day a reading's window touches.
 
     For day d the window holds the resolved readings dated d-(window_days-1)..d;
     missing days are simply absent, so the window never widens. Output per
     (district, date): rain_7d_mm (sum) and humidity_7d_pct (mean) of non-null
     values, each 0 without values and rounded to one decimal with ties to
-    even; n_days, readings in the window; has_weather, whether a reading is
-    dated d itself. Optional start and end restrict the days produced.
+    even (unless ``rounded`` is off); n_days, readings in the window; has_weather,
+    whether a reading is dated d itself. Optional start and end restrict the days
+    produced.
     """
     src = readings
     if start is not None:
@@ -150,8 +151,12 @@ def rolling_weather(readings: DataFrame, window_days: int = 7,
     agg = (spread.groupBy("district", "date")
            .agg(exact.exact_sum("rainfall_mm").alias("rain"),
                 exact.exact_mean("humidity_pct").alias("hum"),
+                exact.mean_double("humidity_pct").alias("hum_double"),
                 F.count(F.lit(1)).alias("n_days"),
                 F.max(F.col("k") == 0).alias("has_weather")))
+    if not rounded:
+        return agg.select("district", "date", F.coalesce(F.col("rain").cast("double"), F.lit(0.0)).alias("rain_7d_mm"),
+                          F.coalesce("hum_double", F.lit(0.0)).alias("humidity_7d_pct"), "n_days", "has_weather")
     return agg.select(
         "district", "date",
         exact.round_half_even(F.coalesce(F.col("rain"), F.lit(0)), 1).alias("rain_7d_mm"),

@@ -138,7 +138,7 @@ def point_in_time_features(retailers: DataFrame, visits: DataFrame, weather: Dat
                            pests: DataFrame, ndvi: DataFrame | None,
                            start: DateLike, end: DateLike,
                            days: Sequence[DateLike] | None = None,
-                           require_weather: bool = False) -> DataFrame:
+                           require_weather: bool = False, rounded: bool = True) -> DataFrame:
     """Retailer-days with every feature computed by the training rules.
 
     For day d: rain and humidity over resolved readings dated d-6..d (0
@@ -149,7 +149,7 @@ def point_in_time_features(retailers: DataFrame, visits: DataFrame, weather: Dat
     Nothing dated after d changes d's features.
     """
     readings = signals.latest_weather(weather, signals.SIGNAL_VALUES)
-    wx = signals.rolling_weather(readings, start=start, end=end).drop("n_days")
+    wx = signals.rolling_weather(readings, start=start, end=end, rounded=rounded).drop("n_days")
     pp = signals.pest_pressure_daily(pests, start, end)
     panel = retailer_days(retailers, visits, start, end, days)
     if require_weather:
@@ -205,9 +205,9 @@ def training_features(training: DataFrame, ndvi: DataFrame,
 
 def today_features_point_in_time(retailers: DataFrame, weather: DataFrame, ndvi: DataFrame,
                                  pests: DataFrame, visits: DataFrame,
-                                 as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+                                 as_of: DateLike = DEFAULT_AS_OF, rounded: bool = True) -> DataFrame:
     """Today's snapshot computed with the training rules, so served features match training."""
-    panel = point_in_time_features(retailers, visits, weather, pests, ndvi, as_of, as_of)
+    panel = point_in_time_features(retailers, visits, weather, pests, ndvi, as_of, as_of, rounded=rounded)
     return panel.select(
         "retailer_id", "retailer_name", "district", "state", "lat", "lon", "primary_crop", "tier",
         "avg_monthly_sales_inr", "credit_score", "days_since_visit", "recent_rain_7d_mm",

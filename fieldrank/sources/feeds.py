@@ -7,7 +7,8 @@ filter pushdown reach the scan, and types never drift with the data.
 
 from __future__ import annotations
 
-from functools import cached_property
+import csv
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from fieldrank.sources import schemas
 
 #: Session setting that names the format of the feeds: parquet (default) or csv.
 FORMAT_CONF = "spark.fieldrank.format"
+#: What the CSV reader takes an empty field for; no text holds it, so that empty text in quotes stays text.
+NULL_FIELD = "\x01null\x01"
 
 
 def feed_path(source_dir: str, name: str) -> str:
@@ -34,26 +37,43 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str | None =
     return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name))
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV feed with ISO dates under its declared schema.
+def _column_orders(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The header lines of the CSV files under a path, each with its files."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", F.struct(
+        "_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
+    out: dict[tuple[str, ...], list[str]] = {}
+    for file, header in lines.groupBy("file_path").agg(F.min_by("value", "at")).collect():
+        out.setdefault(tuple(next(csv.reader([header]))), []).append(file)
+    return out
+
 
-    Columns are matched by header name, in any order that all files share; a
-    declared column the files lack (older exports have no ``received_at``)
-    comes back as a typed null. Values that do not parse as their declared type
-    become null, as Spark's permissive CSV mode does.
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a feed from headered CSV files with ISO dates under its declared schema.
+
+    Columns are matched by header name in every file, so files may order their columns
+    differently and have other columns besides; a declared column that a file lacks (older
+    exports have no ``received_at``) comes back as a typed null. An empty field is null, a
+    quoted empty one is empty text, and quotes inside quotes are doubled; line breaks and
+    outer spaces belong to the text. Values that do not parse as their declared type
+    become null, as Spark's permissive CSV mode does. Since text may hold line breaks,
+    each file is read by one task: export large feeds as many files.
     """
     declared = schemas.FEEDS[name]
     if any(isinstance(f.dataType, T.ArrayType) for f in declared.fields):
         raise ValueError(f"{name} has array columns and cannot be read from CSV")
-    header = spark.read.option("header", "true").csv(path).columns
     by_name = {f.name: f for f in declared.fields}
-    present = T.StructType([by_name[c] if c in by_name else T.StructField(c, T.StringType()) for c in header])
-    df = (spark.read.schema(present).option("header", "true").option("dateFormat", "yyyy-MM-dd")
-          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").option("mode", "PERMISSIVE")
-          .option("enforceSchema", "false")  # a file with other columns or another order fails instead of mixing them up
-          .csv(path))
-    return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in declared.fields])
+    orders = _column_orders(spark, path)
+    parts = []
+    for header, files in sorted(orders.items()):
+        present = T.StructType([by_name.get(c, T.StructField(f"_other_{k}", T.StringType())) for k, c in enumerate(header)])
+        rows = (spark.read.schema(present).option("header", "true").option("multiLine", "true").option("escape", '"')
+                .option("nullValue", NULL_FIELD).option("dateFormat", "yyyy-MM-dd").option("mode", "PERMISSIVE")
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][XXX]").csv(path))
+        if len(orders) > 1:
+            rows = rows.where(F.col("_metadata.file_path").isin(files))
+        parts.append(rows.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in declared.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], declared)
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str,
@@ -113,3 +133,15 @@ class Feeds:
     @cached_property
     def crop_catalog(self) -> DataFrame:
         return self.read("crop_catalog")
+
+    @cached_property
+    def reps(self) -> DataFrame:
+        return self.read("reps")
+
+    @cached_property
+    def rep_assignments(self) -> DataFrame:
+        return self.read("rep_assignments")
+
+    @cached_property
+    def plan_history(self) -> DataFrame:
+        return self.read("plan_history")

@@ -8,12 +8,14 @@ business of the reports that need them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldrank.functions import encoding
 from fieldrank.operators import signals
-from fieldrank.sources.feeds import read_feed
+from fieldrank.sources.feeds import nan_to_null, read_csv_feed, read_feed
 from fieldrank.sources.sinks import write_table
 
 
@@ -89,3 +91,29 @@ def ingest_sell_out(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
     clean, rejected = parse_sell_out(read_feed(spark, source_dir, "sell_out"))
     write_table(rejected, f"{out_dir}/sell_out_quarantine")
     return write_table(clean, f"{out_dir}/sell_out", partition_by=["month_start"])
+
+
+#: The raw feeds that are delivered as CSV.
+CSV_FEEDS = ("retailers", "weather", "ndvi", "pest_reports", "sell_out", "visits")
+
+
+def column_report(table: DataFrame, feed: str) -> DataFrame:
+    """One row per column: the table's rows, the column's nulls and its number of distinct values."""
+    def summary(name: str) -> Column:
+        return F.struct(F.lit(feed).alias("feed"), F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                        F.count_if(F.col(name).isNull()).alias("nulls"), F.count_distinct(name).alias("distinct_values"))
+
+    return table.agg(F.array(*map(summary, table.columns)).alias("all")).select(F.explode("all").alias("one")).select("one.*")
+
+
+def import_csv_feeds(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the folders ``<feed>.csv``, publish each feed as a typed table, and report what was loaded.
+
+    Rows are kept as they are, repeats included; only NaN becomes null.
+    """
+    reports = []
+    for feed in CSV_FEEDS:
+        rows = read_csv_feed(spark, f"{csv_dir.rstrip('/')}/{feed}.csv", feed)
+        typed = rows.select(*[nan_to_null(name).alias(name) if kind == "double" else F.col(name) for name, kind in rows.dtypes])
+        reports.append(column_report(write_table(typed, f"{out_dir}/{feed}"), feed))
+    return reduce(DataFrame.unionAll, reports)

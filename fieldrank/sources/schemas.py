@@ -71,6 +71,27 @@ CROP_CATALOG = T.StructType([
     T.StructField("products", T.ArrayType(T.StringType())),
 ])
 
+REPS = T.StructType([
+    T.StructField("rep_id", T.StringType()),
+    T.StructField("home_lat", T.DoubleType()),
+    T.StructField("home_lon", T.DoubleType()),
+])
+
+REP_ASSIGNMENTS = T.StructType([
+    T.StructField("retailer_id", T.StringType()),
+    T.StructField("rep_id", T.StringType()),
+    T.StructField("assigned_from", T.DateType()),
+])
+
+PLAN_HISTORY = T.StructType([
+    T.StructField("plan_date", T.DateType()),
+    T.StructField("retailer_id", T.StringType()),
+    T.StructField("rep_id", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("priority_score", T.DoubleType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 FEEDS = {
     "retailers": RETAILERS,
     "visits": VISITS,
@@ -79,4 +100,7 @@ FEEDS = {
     "ndvi": NDVI,
     "pest_reports": PEST_REPORTS,
     "crop_catalog": CROP_CATALOG,
+    "reps": REPS,
+    "rep_assignments": REP_ASSIGNMENTS,
+    "plan_history": PLAN_HISTORY,
 }

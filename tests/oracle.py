@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-FEEDS = ["retailers", "visits", "sell_out", "weather", "ndvi", "pest_reports", "crop_catalog"]
+FEEDS = ["retailers", "visits", "sell_out", "weather", "ndvi", "pest_reports", "crop_catalog",
+         "reps", "rep_assignments", "plan_history"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

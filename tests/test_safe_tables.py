@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
-from fieldrank.sources.feeds import read_csv_feed
 from fieldrank.sources.sinks import write_table
 from fieldrank.streaming import jobs as streams
 from fieldrank.streaming import upserts
@@ -38,11 +35,3 @@ def test_an_empty_partitioned_table_reads_as_empty(spark, tmp_path):
     empty = spark.createDataFrame([], "month date, units bigint")
     out = write_table(empty, f"{tmp_path}/empty", ["month"])
     assert out.columns == ["month", "units"] and out.count() == 0
-
-
-def test_csv_files_with_other_column_orders_are_refused(spark, tmp_path):
-    (tmp_path / "feed").mkdir()
-    (tmp_path / "feed/a.csv").write_text("week_start,district,ndvi\n2026-01-04,D,0.5\n")
-    (tmp_path / "feed/b.csv").write_text("district,week_start,ndvi\nD,2026-01-11,0.6\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv_feed(spark, f"{tmp_path}/feed", "ndvi").collect()
