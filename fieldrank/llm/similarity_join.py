@@ -11,13 +11,16 @@ signature are candidates, and the exact similarity of their whole texts decides.
 Sets that share a signature are not all compared by their texts. One of them is
 compared with the others first, and those that end up in one component need no further
 comparison. For the rest, a sketch of 1,024 bits bounds the difference of two sets from
-below, and only pairs that may still be linked are passed on.
+below. Of the pairs that may be linked by it, a task first passes on only as many as
+would join all of them, the nearest first; where some of these turn out not to be
+linked, further rounds pass on more, until no possible link is left unchecked. Sets of
+a frequent signature are compared in blocks by several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -35,6 +38,12 @@ MIN_PERCENT = 85
 BAND = 1.5
 #: What a chance candidate costs against one signature.
 CANDIDATE_COST = 10
+#: Ways to partition the shingles that a set tries until enough segments tell it apart.
+PARTITIONS = 16
+#: Sets of one signature that meet in one task, about.
+BLOCK_SETS = 4096
+#: How many possible partners of each set the later rounds check, at first; each round checks this many times more.
+PARTNERS = 32
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,27 +91,33 @@ def plan(upper: int, percent: int) -> tuple[int, int, bool]:
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set; two linked, different sets share at least one."""
-    n, out = len(shingles), []
+    n, out = len(shingles), [np.empty(0, np.uint64)]
+    if 100 * n < percent * (n + 1):
+        return out[0]  # one more shingle would already be too large a difference
     band = math.floor(math.log(n) / math.log(BAND) + 1e-9)
     for b in (band, band + 1):
         upper = math.ceil(BAND ** (b + 1))
         if b > band and 100 * n < percent * math.floor(BAND ** b):
             break  # too small for a link into the next band
         segments, needed, left_out = plan(upper, percent)
-        of = (mix(shingles) % np.uint64(segments)).astype(np.int64)
-        order = np.argsort(of, kind="stable")
-        counts = np.bincount(of, minlength=segments)
-        telling = np.cumsum(counts >= 1 + left_out)
-        last = np.searchsorted(telling, needed) if telling[-1] >= needed else segments
-        salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(b << 32) + np.uint64(1))
-        totals = np.zeros(segments, np.uint64)
-        np.add.at(totals, of, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))
-        use = np.flatnonzero(counts[:last + 1])
-        out.append(mix(totals[use] + salt[use]))
-        if left_out:
-            inside = order[(of[order] <= last) & (counts[of[order]] > 1)]
-            out.append(mix(totals[of[inside]] - mix(shingles[inside] ^ np.uint64(0x5851F42D4C957F2D)) + salt[of[inside]]))
-        if telling[-1] < needed:  # only sets that are all short of telling segments can miss each other
+        # Of two linked sets, the one that needs fewer partitions has enough telling segments in its last, which both publish.
+        for partition in range(PARTITIONS):
+            of = (mix(shingles + np.uint64(partition)) % np.uint64(segments)).astype(np.int64)
+            order = np.argsort(of, kind="stable")
+            counts = np.bincount(of, minlength=segments)
+            telling = np.cumsum(counts >= 1 + left_out)
+            last = np.searchsorted(telling, needed) if telling[-1] >= needed else segments
+            salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64((partition << 48) + (b << 32) + 1))
+            totals = np.zeros(segments, np.uint64)
+            np.add.at(totals, of, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))
+            use = np.flatnonzero(counts[:last + 1])
+            out.append(mix(totals[use] + salt[use]))
+            if left_out:
+                inside = order[(of[order] <= last) & (counts[of[order]] > 1)]
+                out.append(mix(totals[of[inside]] - mix(shingles[inside] ^ np.uint64(0x5851F42D4C957F2D)) + salt[of[inside]]))
+            if telling[-1] >= needed:
+                break
+        else:  # sets that are short of telling segments in all partitions, one in many millions, can miss each other
             out.append(mix(np.array([b], np.uint64) + np.uint64(0x2545F4914F6CDD1D)))
     return np.unique(np.concatenate(out))
 
@@ -123,8 +138,8 @@ def _sketches(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.packbits(bits.reshape(-1, SKETCH_BITS).astype(bool), axis=1)
 
 
-def _classes(documents: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """(doc_id, n_shingles, class, sketch): texts with equal sets have the same class."""
+def _classes(documents: DataFrame, doc_id: str, text: str, words: int, also: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_shingles, class, sketch, ...): texts with equal sets have the same class."""
     def each(texts: pa.Array) -> pa.Array:
         n, keys, sketches = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], []
         for low, high in groups(texts):
@@ -137,8 +152,8 @@ def _classes(documents: DataFrame, doc_id: str, text: str, words: int) -> DataFr
             ["n", "class", "sketch"])
 
     of = F.arrow_udf(each, "struct<n: bigint, class: bigint, sketch: binary>")(F.col(text))
-    return documents.select(F.col(doc_id).alias("doc_id"), of.alias("of")).select(
-        "doc_id", F.col("of.n").alias("n_shingles"), F.col("of.class").alias("class"), F.col("of.sketch").alias("sketch"))
+    return documents.select(F.col(doc_id).alias("doc_id"), of.alias("of"), *also).select(
+        "doc_id", F.col("of.n").alias("n_shingles"), F.col("of.class").alias("class"), F.col("of.sketch").alias("sketch"), *also)
 
 
 def _signature_rows(documents: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -188,33 +203,90 @@ def _linked(words: int, percent: int):
     return F.arrow_udf(each, "boolean")
 
 
-def _possible(percent: int):
-    """Pairs (a, b) of one signature, in different components, that may be linked by sizes and sketches."""
-    def pairs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, component, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in (1, 2, 3))
-        sketches = np.frombuffer(b"".join(s for b in held for s in b.column(4).to_pylist()), np.uint64).reshape(len(classes), -1)
-        rows = max(1, (1 << 18) // len(classes))
-        for low in range(0, len(classes), rows):  # some rows against all later ones
-            high = min(low + rows, len(classes))
-            both = n[low:high, None] + n[None, low:]
-            open_ = ((component[low:high, None] != component[None, low:]) & (np.arange(low, high)[:, None] < np.arange(low, len(classes)))
-                     & (100 * np.minimum(n[low:high, None], n[None, low:]) >= percent * np.maximum(n[low:high, None], n[None, low:])))
-            a, b = np.nonzero(open_)
-            apart = np.bitwise_count(sketches[low + a] ^ sketches[low + b]).sum(1, dtype=np.int64)
-            near = apart * (100 + percent) <= both[a, b] * (100 - percent)
-            yield pa.RecordBatch.from_pydict({"a": classes[low + a[near]], "b": classes[low + b[near]]})
-
+class _Block:
+    """Sets of one signature that meet in one task: either one block of them, or two whose sets face each other."""
+
+    def __init__(self, held: list[pa.RecordBatch]):
+        self.classes, self.component, self.n, self.side = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in range(3, 7))
+        self.sketches = np.frombuffer(b"".join(s for b in held for s in b.column(7).to_pylist()), np.uint64).reshape(len(self.n), -1)
+        self.two_sides = held[0].column(1)[0].as_py() != held[0].column(2)[0].as_py()
+
+    def partners(self, low: int, high: int, component: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Possible links between the sets from low to high and all others in other components, and how far they are apart."""
+        n = self.n[low:high, None]
+        open_ = (component[low:high, None] != component) & (100 * np.minimum(n, self.n) >= percent * np.maximum(n, self.n))
+        if self.two_sides:
+            open_ &= self.side[low:high, None] != self.side
+        a, b = np.nonzero(open_)
+        apart = np.bitwise_count(self.sketches[low + a] ^ self.sketches[b]).sum(1, dtype=np.int64)
+        near = apart * (100 + percent) <= (self.n[low + a] + self.n[b]) * (100 - percent)
+        return low + a[near], b[near], apart[near]
+
+
+def _joining(block: _Block, joined: dict[int, int], percent: int) -> Iterator[tuple[int, int, bool]]:
+    """Possible links that would join all sets that possible links connect; ``joined`` holds what the task has joined so far."""
+    def root(c: int) -> int:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    names, of = np.unique(block.component, return_inverse=True)
+    component = np.array([root(c) for c in names.tolist()])[of]
+    step = len(of) if len(of) <= 64 else 1  # a large family is joined after a few looks
+    for low in range(0, len(of), step):
+        if (component == component[0]).all():
+            return
+        a, b, apart = block.partners(low, low + step, component, percent)
+        for k in np.argsort(apart, kind="stable").tolist() if step > 1 else _first_of_each(component[b], apart):
+            x, y = root(int(component[a[k]])), root(int(component[b[k]]))
+            if x != y:
+                joined[max(x, y)] = min(x, y)
+                component[(component == x) | (component == y)] = min(x, y)
+                yield int(block.classes[a[k]]), int(block.classes[b[k]]), False
+
+
+def _first_of_each(component: np.ndarray, apart: np.ndarray) -> list[int]:
+    """The nearest partner in each component."""
+    order = np.argsort(apart, kind="stable")
+    return order[np.unique(component[order], return_index=True)[1]].tolist()
+
+
+def _nearest(block: _Block, most: int, percent: int) -> Iterator[tuple[int, int, bool]]:
+    """Each set's nearest possible partners, and whether it has more of them."""
+    step = max(1, (1 << 18) // len(block.n))
+    for low in range(0, len(block.n), step):
+        a, b, apart = block.partners(low, min(low + step, len(block.n)), block.component, percent)
+        order = np.lexsort((apart, a))
+        a, b = a[order], b[order]
+        place = np.arange(len(a)) - np.searchsorted(a, a)
+        more = np.bincount(a, minlength=len(block.n))[a] > most
+        for k in np.flatnonzero(place < most).tolist():
+            yield int(block.classes[a[k]]), int(block.classes[b[k]]), bool(more[k])
+
+
+def _possible(percent: int, most: int):
+    """Possible links (a, b, more) of whole blocks in order: those that join all (``most`` is 0), or each set's nearest."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}
+
+        def pairs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = _Block(held)
+            found = list(_nearest(block, most, percent) if most else _joining(block, joined, percent))
+            if found:
+                a, b, more = zip(*found, strict=True)
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "more": more})
+
         held, current = [], None
         for batch in batches:
-            signature = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(signature)) + 1).tolist(), len(signature)]
+            keys = np.stack([batch.column(c).to_numpy() for c in range(3)])
+            edges = [0, *(np.flatnonzero((np.diff(keys) != 0).any(0)) + 1).tolist(), batch.num_rows]
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 if high > low:
-                    if held and signature[low] != current:
+                    key = tuple(keys[:, low].tolist())
+                    if held and key != current:
                         yield from pairs(held)
                         held = []
-                    current = signature[low]
+                    current = key
                     held.append(batch.slice(low, high - low))
         if held:
             yield from pairs(held)
@@ -222,9 +294,19 @@ def _possible(percent: int):
     return each
 
 
+def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """rows (signature, class, component, n, sketch) with every two blocks of a signature's sets brought together once."""
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
+    dealt = rows.join(sizes, "signature").withColumn("side", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (dealt.select("signature", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                         "class", "component", "n", "side", "sketch")
+            .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high"))
+
+
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
-                   percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+                   percent: int = MIN_PERCENT, also: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document, and the columns named in ``also``.
 
     Two documents are linked when the Jaccard similarity of their sets of ``words``-word
     shingles is at least ``percent`` percent; a component's id is its smallest doc_id.
@@ -232,7 +314,7 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     its own component. Repeated rows and ids keep one result row each; rows without an
     id count as the last ones, and get no component id if all linked rows lack one.
     """
-    rows = stored(_classes(documents, doc_id, text, words))
+    rows = stored(_classes(documents, doc_id, text, words, also))
     filled = rows.filter("n_shingles > 0").withColumn("id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)))
     members = stored(filled.groupBy("class").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
@@ -252,18 +334,25 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         with_a = with_b.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
         return stored(with_a.filter(similar("text_a", "text_b")).select("a", "b"))
 
-    links = verified(pairs)
+    links, checked, most = verified(pairs), pairs, 0
     labels = components(links)
-    labelled = shared.filter("place > 0").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "signature", "class", F.coalesce("component", "class").alias("component"))
-    split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = labelled.join(split.select("signature"), "signature", "left_semi").join(members.drop("id"), "class").select(
-        "signature", "class", "component", "n", "sketch")
-    more = (rest.repartition("signature").sortWithinPartitions("signature").mapInArrow(_possible(percent), "a bigint, b bigint")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    found = verified(stored(more))
-    if not found.isEmpty():
-        labels = components(links.union(found))
+    while True:
+        labelled = shared.filter("place > 0").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+            "signature", "class", F.coalesce("component", "class").alias("component"))
+        split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
+        split = split.filter("low < high").select("signature", "sets")
+        rest = labelled.join(members.drop("id"), "class").select("signature", "class", "component", "n", "sketch")
+        possible = stored(_in_blocks(rest, split).mapInArrow(_possible(percent, most), "a bigint, b bigint, more boolean")
+                          .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more")))
+        new = stored(possible.select("a", "b").join(checked, ["a", "b"], "left_anti"))
+        found = verified(new)
+        n_found = found.count()
+        if n_found:
+            links = links.union(found)
+            labels = components(links)
+        if most == 0 and n_found == possible.count() or most and possible.filter("more").isEmpty():
+            break  # all possible links are joined or checked
+        checked, most = checked.union(new), most * PARTNERS or PARTNERS
 
     named = members.select("class", "id").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
@@ -272,4 +361,4 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     by_class = stored(by_class)
     return rows.join(by_class, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(
-            F.col("doc_id").cast("bigint")).alias("component_id"))
+            F.col("doc_id").cast("bigint")).alias("component_id"), *also)
