@@ -22,16 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldrank.llm.tables import free_name, stored
-from fieldrank.llm.text_arrays import Texts, groups, hashes, mix
+from fieldrank.llm.text_arrays import Texts, grams, groups, hashes, mix
 
 #: Most edits (words added, dropped or changed) for each word of an item.
 MAX_EDITS = 0.2
-#: Items with fewer words are common phrases rather than leaks.
+#: Items with fewer words are found only as they are, word for word.
 MIN_WORDS = 8
+#: Items with fewer words than this are common phrases rather than leaks, and are not searched for.
+SHORTEST_ITEM = 3
 #: Sampled steps of the walk in each repetition.
 SAMPLES = ((0, 2, 5, 7), (0, 3, 4, 7), (1, 3, 5, 6), (0, 1, 4, 6))
-#: An item is entered at every so many words.
+#: An item is entered at every so many words, one of up to SHORT_WORDS words at each but the last few.
 ENTRY_WORDS = 3
+SHORT_WORDS = 15
+LAST_WORDS = 4
 #: Items in one block.
 BLOCK_ITEMS = 20_000
 #: Words of the windows that are compared at a time.
@@ -95,7 +99,8 @@ class Items:
             entries, steps = [], []
             for item, words in enumerate(self.words):
                 if len(words) >= MIN_WORDS:
-                    starts = np.arange(0, len(words) - samples[-1], ENTRY_WORDS)
+                    starts = np.arange(len(words) - LAST_WORDS) if len(words) <= SHORT_WORDS else np.arange(
+                        0, len(words) - samples[-1], ENTRY_WORDS)
                     _, keys, after = walk(words, starts, repetition)
                     entries.append(np.stack([keys, np.full(len(keys), item, np.uint64), starts.astype(np.uint64)]))
                     steps.append(np.stack(after))
@@ -106,6 +111,27 @@ class Items:
                 known[k, keys & np.uint64(0xFFFF)] = True
             self.known.append(known)
 
+        self.exact = {}  # by number of words: keys of the shorter items, in order, and the items
+        for n in range(SHORTEST_ITEM, MIN_WORDS):
+            short = np.array([k for k, words in enumerate(self.words) if len(words) == n], np.int64)
+            if len(short):
+                keys = np.array([grams(self.words[k], n)[0] for k in short.tolist()], np.uint64)
+                self.exact[n] = np.sort(keys), short[np.argsort(keys, kind="stable")]
+
+    def search_exactly(self, values: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """What ``search`` gives, for the items that are too short to be edited: their first place in each text."""
+        for n, (own, item) in self.exact.items():
+            keys = grams(values, n)
+            starts = np.flatnonzero(np.isin(keys, own))
+            text = np.searchsorted(firsts, starts, side="right") - 1
+            inside = starts + n <= firsts[text + 1]
+            met = set()
+            for start, one, key in zip(starts[inside].tolist(), text[inside].tolist(), keys[starts[inside]], strict=True):
+                for k in item[np.searchsorted(own, key):np.searchsorted(own, key, side="right")].tolist():
+                    if (one, k) not in met:
+                        met.add((one, k))
+                        yield one, k, start - int(firsts[one]), n, 0
+
     def search(self, values: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, edits) of every item that a text holds, at its best place."""
         found = []
@@ -145,9 +171,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                item_id: str = "item_id", item_text: str = "text", max_edits: float = MAX_EDITS) -> DataFrame:
     """Every benchmark item that a document holds: (row's columns except text, item_id, first_word, n_words, edits).
 
-    ``first_word`` is about where the passage starts. Items need ``MIN_WORDS`` words;
-    null and shorter ones, like documents without text, match nothing. Repeated rows
-    each give their own results.
+    ``first_word`` is about where the passage starts. Items of fewer than ``MIN_WORDS``
+    words are found only word for word; those that ``unsearched`` names, like documents
+    without text, match nothing. Long texts are searched whole. Repeated rows each give
+    their own results; without documents or items there are none.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).filter("text is not null").distinct()
     n_blocks = items.count() // BLOCK_ITEMS + 1
@@ -164,7 +191,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
             for batch in batches:
                 for low, high in groups(batch.column(1)):
                     values, firsts = word_values(Texts.of(batch.column(1)[low:high]))
-                    hits = list(own.search(values, firsts)) if len(values) else []
+                    hits = [*own.search(values, firsts), *own.search_exactly(values, firsts)] if len(values) else []
                     if hits:
                         text_of, item, first, n, edits = zip(*hits, strict=True)
                         yield pa.RecordBatch.from_arrays(
@@ -178,6 +205,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     return out
 
 
+def unsearched(benchmark: DataFrame, item_text: str = "text") -> DataFrame:
+    """The benchmark items that are missing or too short to be searched for, with their columns unchanged."""
+    words = F.size(F.regexp_extract_all(F.col(item_text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    return benchmark.filter(F.coalesce(words, F.lit(0)) < SHORTEST_ITEM)
+
+
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged."""
     row = free_name(documents, "leak_row")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fieldrank.llm.decontamination import drop_leaks, edit_distances, find_leaks
+from fieldrank.llm.decontamination import MAX_EDITS, drop_leaks, edit_distances, find_leaks, unsearched
 from tests.llm.rows import odd_documents, words
 
 
@@ -42,6 +42,27 @@ def test_edited_leaks_are_found(spark):
     assert left.count() == len(rows) - len({d for d, _ in found})
 
 
+def test_short_items_reach_the_wanted_recall_up_to_the_most_edits(spark):
+    rng = random.Random(8)
+    items = [(100 * n + k, words(7000 + 100 * n + k, n, 3000)) for n in range(8, 17) for k in range(60)]
+    rows = [(k, " ".join(words(k, 30, 3000) + edited(item, rng, int(MAX_EDITS * len(item))) + words(k + 1, 30, 3000))) for k, item in items]
+    found = {(r.doc_id, int(r.item_id)) for r in find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(k, " ".join(item)) for k, item in items], "item_id int, text string")).collect()}
+    for n in range(8, 17):
+        assert sum((k, k) in found for k, item in items if len(item) == n) >= 0.9 * 60, n
+
+
+def test_the_shortest_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(3, "One two, three"), (7, "a b c d e f g"), (8, "one two three"), (2, "one two"), (1, None)], "item_id int, text string")
+    documents = spark.createDataFrame([
+        (1, "zero ONE two three. four one two three"), (2, "one two"), (3, "three a b c d e f g"), (4, "a b c x d e f g"), (5, "one two\x1fthree")], "doc_id int, text string")
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.n_words, r.edits) for r in find_leaks(documents, benchmark).collect())
+    assert got == [(1, "3", 1, 3, 0), (1, "8", 1, 3, 0), (3, "7", 1, 7, 0)]
+    assert {r.item_id for r in unsearched(benchmark).collect()} == {1, 2}
+    assert find_leaks(documents.limit(0), benchmark).count() == find_leaks(documents, benchmark.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_edit_distance_matches_brute_force(seed):
     rng = np.random.default_rng(seed)
