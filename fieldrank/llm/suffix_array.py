@@ -145,7 +145,7 @@ def repeated_windows(texts: Texts, unit: Unit) -> np.ndarray:
     sizes = np.diff(texts.offsets)
     at = np.arange(len(texts.data)) + np.repeat(np.arange(len(texts)), sizes)
     text = np.zeros(len(texts.data) + len(texts), np.uint8)  # a zero ends each text
-    text[at] = texts.data
+    text[at] = texts.data + 1  # which leaves zero to the ends; UTF-8 has no byte 255
     left = np.zeros(len(text), np.int64)
     left[at] = np.repeat(texts.offsets[1:], sizes) - np.arange(len(texts.data))
     array = suffix_array(text)

@@ -22,6 +22,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_131_470_749
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -46,6 +48,20 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers(base, max(GROUP_BYTES, 1 << max(n - 1, 1).bit_length()))[:n]
 
 
+@cache
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    out, factor = np.ones(1, np.uint64), base
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(factor) % np.uint64(_PRIME)])
+        factor = factor * factor % _PRIME
+    return out
+
+
+def prime_powers(base: int, n: int) -> np.ndarray:
+    """base**0 to base**(n-1), modulo the prime."""
+    return _prime_powers(base, max(GROUP_BYTES, 1 << max(n - 1, 1).bit_length()))[:n]
+
+
 class Texts:
     """The bytes of some consecutive texts and where each text starts and ends."""
 
@@ -107,20 +123,30 @@ class Texts:
 
 
 def running_sums(values: np.ndarray) -> np.ndarray:
-    """Running polynomial sums of scrambled values, from which ``hashes`` takes the hash of any run of them."""
-    out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=out[1:])
+    """Running polynomial sums of scrambled values, from which ``hashes`` takes the hash of any run of them.
+
+    One row counts modulo 2**64, the other modulo a prime: patterns of two letters can
+    make the first equal for different texts, whatever its base, but not both.
+    """
+    out = np.zeros((2, len(values) + 1), np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=out[0, 1:])
+    small = ((values ^ (values >> np.uint64(33))) & np.uint64(_PRIME)) * prime_powers(_PRIME_BASE, len(values))
+    np.cumsum((small & np.uint64(_PRIME)) + (small >> np.uint64(31)), out=out[1, 1:])
     return out
 
 
 def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the pieces from starts to ends; equal bytes have equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+    n, prime = sums.shape[1], np.uint64(_PRIME)
+    wide = (sums[0, ends] - sums[0, starts]) * powers(_BASE_INVERSE, n)[starts] + (ends - starts).astype(np.uint64)
+    small = (sums[1, ends] - sums[1, starts]) % prime * prime_powers(pow(_PRIME_BASE, -1, _PRIME), n)[starts] % prime
+    return mix(wide + small * np.uint64(_BASE))
 
 
 def run_hashes(sums: np.ndarray, n: int) -> np.ndarray:
-    """What ``hashes`` gives for every n consecutive values, at a cost that does not depend on n."""
-    return mix((sums[n:] - sums[:-n]) * powers(_BASE_INVERSE, len(sums))[:max(0, len(sums) - n)] + np.uint64(n))
+    """Hashes of every n consecutive values, at a cost that does not depend on n; good for choosing, not for telling equal runs."""
+    wide = sums[0]
+    return mix((wide[n:] - wide[:-n]) * powers(_BASE_INVERSE, len(wide))[:max(0, len(wide) - n)] + np.uint64(n))
 
 
 def grams(values: np.ndarray, n: int) -> np.ndarray:

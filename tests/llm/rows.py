@@ -10,6 +10,11 @@ def words(seed: int, n: int, vocabulary: int = 400) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}é" if rng.random() < 0.1 else f"w{rng.randrange(vocabulary)}" for _ in range(n)]
 
 
+def alternating(n: int) -> str:
+    """A text of 2**n letters whose polynomial hashes modulo 2**64 equal those of the text with both letters swapped."""
+    return "".join("ab"[k.bit_count() % 2] for k in range(1 << n))
+
+
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """(doc_id, text) rows: nulls, empty and very long texts, copies, near copies, shared passages, repeated rows."""
     shared = " ".join(words(1, 60))
@@ -19,7 +24,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
             (9, f"{shared}\n{shared}"), (10, "a" * 500), (11, "b" + "a" * 450), (12, "ab " * 300), (13, " ".join(base)),
             (14, " ".join(base)), (None, " ".join(base)), (15, " ".join(base[:150] + ["new"] + base[150:])),
             (16, " ".join(base[:290])), (17, " ".join(words(3, 20_000, 5000))), (17, " ".join(words(3, 20_000, 5000))),
-            (18, "one two three"), (19, "one two three"), (20, "One two"), (None, None), (-5, "\n".join([shared, shared, "tail"]))]
+            (18, "one two three"), (19, "one two three"), (20, "One two"), (None, None), (-5, "\n".join([shared, shared, "tail"])),
+            (21, "q" * 150 + "\0" + "q" * 149), (22, "q" * 150 + "\0"), (23, alternating(11)), (24, alternating(11).translate({97: 98, 98: 97}))]
     for k in range(30):
         text = words(100 + k, 80)
         text[20:50] = base[k:k + 30]

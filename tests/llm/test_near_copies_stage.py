@@ -29,3 +29,10 @@ def test_copies_that_share_four_fifths_of_their_five_word_shingles_go(spark):
     assert any(similarity(rows[k - 1][1], rows[k][1], 4) < 0.85 for k in gone) and len(gone) < 40
     kept = near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in rows} - gone
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    first, other = " ".join(words(1, 200, 5000)), " ".join(words(2, 200, 5000))
+    rows = [(1, first), (2, first + " more"), (2, other), (2, other), (None, first), (None, None), (None, None)]
+    kept = near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (2, other), (None, None)], key=str)
