@@ -27,14 +27,15 @@ def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
     Near copies share at least 80% of their 5-word shingles.
     """
-    row = free_name(docs, "group_row")
+    row, own = free_name(docs, "group_row"), free_name(docs, "group_text")
+    key = F.xxhash64("doc_id", "text")  # rows may share an id and hold different texts
     last = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
-    keyed = docs.withColumn(row, F.coalesce(F.col("doc_id").cast("bigint"), last))  # no id: after all others
-    found = stored(similarity_join.similar_groups(keyed, doc_id=row, words=5, percent=80))
-    gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias(row)).distinct()
-    kept = keyed.join(gone.hint("shuffle_hash"), row, "left_anti")
+    keyed = docs.withColumn(row, F.coalesce(F.col("doc_id").cast("bigint"), last)).withColumn(own, key)  # no id: after all others
+    found = stored(similarity_join.similar_groups(keyed, doc_id=row, words=5, percent=80, also=[own]))
+    gone = found.filter("doc_id != component_id").select(own).distinct()
+    kept = keyed.join(gone.hint("shuffle_hash"), own, "left_anti")
     if not found.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        kept = kept.dropDuplicates([row, "text"])
+        kept = kept.dropDuplicates([own])
     return kept.select(*docs.columns)
 
 
