@@ -10,7 +10,7 @@ signature are candidates, and the exact similarity of their whole texts decides.
 
 Sets that share a signature are not all compared by their texts. One of them is
 compared with the others first, and those that end up in one component need no further
-comparison. For the rest, a sketch of 1,024 bits bounds the difference of two sets from
+comparison. For the rest, a sketch of parity bits bounds the difference of two sets from
 below. Of the pairs that may be linked by it, a task first passes on only as many as
 would join all of them, the nearest first; where some of these turn out not to be
 linked, further rounds pass on more, until no possible link is left unchecked. Sets of
@@ -127,15 +127,24 @@ def _set_keys(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mix(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64))
 
 
+#: Bits of a sketch, at least; a larger set has at least as many bits as shingles.
 SKETCH_BITS = 1024
 
 
-def _sketches(sets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def _sketches(sets: np.ndarray, firsts: np.ndarray) -> list[bytes]:
     """Parity bits of each set: two sets differ in at least as many shingles as their sketches in bits."""
-    of = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    bits = np.bincount(of * SKETCH_BITS + (mix(sets) >> np.uint64(40) & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
-                       minlength=(len(firsts) - 1) * SKETCH_BITS) & 1
-    return np.packbits(bits.reshape(-1, SKETCH_BITS).astype(bool), axis=1)
+    sizes = np.diff(firsts)
+    bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    place = np.repeat(ends - bits, sizes) + ((mix(sets) >> np.uint64(40)).astype(np.int64) & np.repeat(bits - 1, sizes))
+    packed = np.packbits((np.bincount(place, minlength=ends[-1] if len(ends) else 0) & 1).astype(bool)).tobytes()
+    return [packed[low:high] for low, high in zip((ends - bits) // 8, ends // 8, strict=True)]
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of different lengths as rows of the shortest, as if all had been made with as few bits."""
+    size = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, size // 8), axis=0) for s in sketches])
 
 
 def _classes(documents: DataFrame, doc_id: str, text: str, words: int, also: Sequence[str] = ()) -> DataFrame:
@@ -146,7 +155,7 @@ def _classes(documents: DataFrame, doc_id: str, text: str, words: int, also: Seq
             sets, firsts = shingle_sets(Texts.of(texts[low:high]), words)
             n.append(np.diff(firsts))
             keys.append(_set_keys(sets, firsts))
-            sketches += [row.tobytes() for row in _sketches(sets, firsts)]
+            sketches += _sketches(sets, firsts)
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(n)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(sketches, pa.binary())],
             ["n", "class", "sketch"])
@@ -208,7 +217,7 @@ class _Block:
 
     def __init__(self, held: list[pa.RecordBatch]):
         self.classes, self.component, self.n, self.side = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in range(3, 7))
-        self.sketches = np.frombuffer(b"".join(s for b in held for s in b.column(7).to_pylist()), np.uint64).reshape(len(self.n), -1)
+        self.sketches = _folded([s for b in held for s in b.column(7).to_pylist()])
         self.two_sides = held[0].column(1)[0].as_py() != held[0].column(2)[0].as_py()
 
     def partners(self, low: int, high: int, component: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -294,10 +303,10 @@ def _possible(percent: int, most: int):
     return each
 
 
-def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """rows (signature, class, component, n, sketch) with every two blocks of a signature's sets brought together once."""
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """rows (signature, sets, class, component, n, sketch) with every two blocks of a signature's sets brought together once."""
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    dealt = rows.join(sizes, "signature").withColumn("side", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(
+    dealt = rows.withColumn("side", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return (dealt.select("signature", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
                          "class", "component", "n", "side", "sketch")
@@ -341,8 +350,8 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
             "signature", "class", F.coalesce("component", "class").alias("component"))
         split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
         split = split.filter("low < high").select("signature", "sets")
-        rest = labelled.join(members.drop("id"), "class").select("signature", "class", "component", "n", "sketch")
-        possible = stored(_in_blocks(rest, split).mapInArrow(_possible(percent, most), "a bigint, b bigint, more boolean")
+        rest = labelled.join(split, "signature").join(members.drop("id"), "class")
+        possible = stored(_in_blocks(rest).mapInArrow(_possible(percent, most), "a bigint, b bigint, more boolean")
                           .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more")))
         new = stored(possible.select("a", "b").join(checked, ["a", "b"], "left_anti"))
         found = verified(new)
