@@ -65,6 +65,9 @@ def test_incremental_table_follows_every_changed_input(spark, tmp_path):
     # Received before the newest weather reading, but it lands later.
     deliver(spark, feeds, visits=[visit(1, dt.date(2026, 5, 5), at(dt.date(2026, 5, 18)))])
     check()
+    # Received before the newest visit, but it lands later.
+    deliver(spark, feeds, visits=[visit(2, dt.date(2026, 5, 7), at(dt.date(2026, 5, 7)))])
+    check()
 
 
 def test_jobs_take_another_day_and_retailer(spark, tmp_path):
