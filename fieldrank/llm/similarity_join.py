@@ -313,6 +313,18 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
             .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high"))
 
 
+def _in_doubt(links: DataFrame, possible: DataFrame) -> DataFrame:
+    """The classes that may still have unchecked links.
+
+    Links and the possible links of the first round together connect all classes that
+    may be linked. Where all of those turned out to be links, nothing is left to check.
+    """
+    clusters = components(links.union(possible))
+    failed = possible.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("node"))
+    return clusters.join(clusters.join(failed, "node").select("component").distinct(), "component", "left_semi").select(
+        F.col("node").alias("class"))
+
+
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                    percent: int = MIN_PERCENT, also: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document, and the columns named in ``also``.
@@ -343,11 +355,13 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         with_a = with_b.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
         return stored(with_a.filter(similar("text_a", "text_b")).select("a", "b"))
 
-    links, checked, most = verified(pairs), pairs, 0
+    links, checked, most, in_doubt = verified(pairs), pairs, 0, None
     labels = components(links)
     while True:
         labelled = shared.filter("place > 0").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
             "signature", "class", F.coalesce("component", "class").alias("component"))
+        if in_doubt is not None:
+            labelled = labelled.join(in_doubt, "class", "left_semi")
         split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
         split = split.filter("low < high").select("signature", "sets")
         rest = labelled.join(split, "signature").join(members.drop("id"), "class")
@@ -361,6 +375,8 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
             labels = components(links)
         if most == 0 and n_found == possible.count() or most and possible.filter("more").isEmpty():
             break  # all possible links are joined or checked
+        if most == 0:
+            in_doubt = stored(_in_doubt(links, possible.select("a", "b")))
         checked, most = checked.union(new), most * PARTNERS or PARTNERS
 
     named = members.select("class", "id").join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
