@@ -24,7 +24,7 @@ from fieldrank.operators import metrics, signals
 from fieldrank.operators import visits as visit_ops
 from fieldrank.plans import features as fx
 from fieldrank.plans import model as order_model_lib
-from fieldrank.plans import cross_sell, explain, monitoring, refresh, reports, reps
+from fieldrank.plans import accounts, cross_sell, explain, impact, monitoring, refresh, reports, reps
 from fieldrank.plans.features import DEFAULT_AS_OF, LABEL
 from fieldrank.session import checkpoint_root, job_dir
 from fieldrank.sources import ingest
@@ -482,6 +482,32 @@ def rep_scorecard(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     return reps.rep_scorecard(f.visits, f.retailers, f.rep_assignments, as_of)
 
 
+def plan_impact_weekly(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Orders of planned and other visits, stale accounts and answered pest alerts, week by week."""
+    f = Feeds(spark, source_dir)
+    return impact.plan_impact_weekly(f.visits, f.plan_history, f.retailers, f.pest_reports, as_of)
+
+
+def pest_call_list(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Retailers nobody has visited since a severe pest report on their crop, with rep and products."""
+    f = Feeds(spark, source_dir)
+    return accounts.pest_call_list(f.pest_reports, f.retailers, f.visits, f.rep_assignments, f.crop_catalog, as_of)
+
+
+def assign_open_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Proposes a rep for every retailer without one; the search reads the joined accounts several times."""
+    f = Feeds(spark, source_dir)
+    joined = accounts.covered_retailers(f.retailers, f.rep_assignments, as_of)
+    return accounts.assign_open_accounts(write_table(joined, job_dir(spark, source_dir, "coverage", f"as_of={as_of}")))
+
+
+def slipping_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How each retailer's sell-out moved against its district; changes are stored once and then compared."""
+    f = Feeds(spark, source_dir)
+    changes = accounts.sales_change(f.sell_out, f.retailers, as_of)
+    return accounts.slipping_accounts(write_table(changes, job_dir(spark, source_dir, "sales_change", f"as_of={as_of}")))
+
+
 def cross_sell_products(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     f = Feeds(spark, source_dir)
     return cross_sell.cross_sell_products(f.retailers, f.sell_out, f.crop_catalog, k)
