@@ -24,7 +24,7 @@ from fieldrank.operators import metrics, signals
 from fieldrank.operators import visits as visit_ops
 from fieldrank.plans import features as fx
 from fieldrank.plans import model as order_model_lib
-from fieldrank.plans import accounts, cross_sell, explain, impact, monitoring, refresh, reports, reps
+from fieldrank.plans import accounts, cross_sell, explain, impact, monitoring, refresh, reports, reps, retraining
 from fieldrank.plans.features import DEFAULT_AS_OF, LABEL
 from fieldrank.session import checkpoint_root, job_dir
 from fieldrank.sources import ingest
@@ -42,6 +42,9 @@ WALK_FORWARD_DAYS = BACKFILL_DAYS[2::4]
 # First day merged by the incremental training-table job.
 INCREMENTAL_START = dt.date(2026, 3, 24)
 
+# Session setting that names the model folder all scoring jobs use, instead of the newest trained one.
+MODEL_CONF = "spark.fieldrank.model"
+
 _model_lock = threading.Lock()
 _models: dict[str, order_model_lib.OrderModel] = {}
 
@@ -56,7 +59,9 @@ def _versions(spark: SparkSession, source_dir: str) -> str:
 
 
 def model_path(spark: SparkSession, source_dir: str) -> str | None:
-    """Folder of the newest completely saved order model, or None."""
+    """Folder of the model named by the session, else of the newest completely saved one, or None."""
+    if chosen := spark.conf.get(MODEL_CONF, None):
+        return chosen
     try:
         newest = spark.read.schema("version string").parquet(_versions(spark, source_dir)).agg(F.max("version")).first()[0]
     except AnalysisException as error:
@@ -324,6 +329,36 @@ def walk_forward_model_backtest(spark: SparkSession, source_dir: str, days=None,
     return monitoring.walk_forward_backtest(rows_of, days or WALK_FORWARD_DAYS, **params)
 
 
+def retrain_order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, live: str | None = None, **params) -> DataFrame:
+    """Retrains the model; it takes over only if it predicts the latest complete week better than the live one.
+
+    ``live`` is the folder of the model in use. By default one is fitted as this job would
+    have done four weeks earlier. Both models are kept, and the decision is recorded:
+    :func:`live_model_path` names the model in use, :func:`restore_replaced_model` undoes it.
+    """
+    day = signals.as_date(as_of)
+
+    def rows_of(past: dt.date) -> DataFrame:
+        return write_table(training_features_rows(spark, source_dir, past), job_dir(spark, source_dir, "retraining", f"as_of={past}"))
+
+    folder = job_dir(spark, source_dir, "models", "retrained", f"{time.time_ns():020d}")
+    return retraining.retrain(rows_of, day, folder, _decisions(spark, source_dir), live, **params)
+
+
+def _decisions(spark: SparkSession, source_dir: str) -> str:
+    return job_dir(spark, source_dir, "models", "decisions")
+
+
+def live_model_path(spark: SparkSession, source_dir: str) -> str | None:
+    """Folder of the model that the last retraining left in use; set ``spark.fieldrank.model`` to it to score with it."""
+    return retraining.last_decision(spark, _decisions(spark, source_dir))["live"]
+
+
+def restore_replaced_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Puts the model that was last replaced back in use and returns the new record."""
+    return retraining.restore(spark, _decisions(spark, source_dir))
+
+
 def _standin_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.with_standin_score(training_features_rows(spark, source_dir, as_of))
 

@@ -120,6 +120,18 @@ def save(model: PipelineModel, path: str, meta: dict) -> None:
     meta_df.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 
 
+def save_with_holdout(model: OrderModel, holdout: DataFrame, path: str, meta: dict, importance_path: str | None = None) -> None:
+    """Write everything that scoring and reporting jobs read of a model: the rows it was
+    tested on, the pipeline, the metadata and the importances (by default under ``path``)."""
+    spark = holdout.sparkSession
+    (holdout.select(*KEY_COLUMNS, *model.features, LABEL).write.mode("overwrite")
+     .parquet(f"{path}/holdout"))
+    save(model.pipeline, path, meta)
+    model.meta = meta
+    (feature_importance(spark, model).orderBy("rank").coalesce(1)
+     .write.mode("overwrite").json(importance_path or f"{path}/importance"))
+
+
 def load(spark: SparkSession, path: str) -> OrderModel:
     """Load a saved model; raises AnalysisException when none is saved there."""
     meta_row = spark.read.schema(META_SCHEMA).json(f"{path}/meta").first()
@@ -140,9 +152,8 @@ def train_and_save(training_features: DataFrame, path: str, importance_path: str
     """Split, fit on the train side, evaluate on the holdout, and save everything.
 
     Writes the holdout rows, the pipeline and the metadata under ``path`` (the
-    metadata last, so its presence marks a complete save) and, when given, the
-    feature importances as JSON records (largest first) under
-    ``importance_path``.
+    metadata last, so its presence marks a complete save) and the feature
+    importances as JSON records (largest first) under ``importance_path``.
     """
     spark = training_features.sparkSession
     rows = training_features.persist(StorageLevel.MEMORY_AND_DISK)
@@ -166,13 +177,7 @@ def train_and_save(training_features: DataFrame, path: str, importance_path: str
             "max_depth": max_depth,
             "features": list(features),
         }
-        (holdout.select(*KEY_COLUMNS, *features, LABEL).write.mode("overwrite")
-         .parquet(f"{path}/holdout"))
-        save(pipeline, path, meta)
-        model.meta = meta
-        if importance_path:
-            (feature_importance(spark, model).orderBy("rank").coalesce(1)
-             .write.mode("overwrite").json(importance_path))
+        save_with_holdout(model, holdout, path, meta, importance_path)
         split.unpersist()
         return model
     finally:
