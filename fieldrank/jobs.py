@@ -259,14 +259,12 @@ def training_table_incremental_merge(spark: SparkSession, source_dir: str, as_of
 # Model
 # ---------------------------------------------------------------------------
 
-def _split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return metrics.stratified_split(training_features_rows(spark, source_dir, as_of), LABEL,
-                                    order_model_lib.KEY_COLUMNS, order_model_lib.HOLDOUT_FRACTION,
-                                    order_model_lib.SEED)
-
-
 def stratified_holdout_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _split(spark, source_dir, as_of).select("retailer_id", "date", LABEL, "split")
+    """The side of every training row; keys and labels are stored once, as the split counts them before it numbers them."""
+    keys = training_features_rows(spark, source_dir, as_of).select(*order_model_lib.KEY_COLUMNS, LABEL)
+    rows = write_table(keys, job_dir(spark, source_dir, "split_keys", f"as_of={as_of}"))
+    split = metrics.stratified_split(rows, LABEL, order_model_lib.KEY_COLUMNS, order_model_lib.HOLDOUT_FRACTION, order_model_lib.SEED)
+    return split.select("retailer_id", "date", LABEL, "split")
 
 
 def train_order_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

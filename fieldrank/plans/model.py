@@ -24,6 +24,7 @@ from fieldrank.functions.formatting import priority_score
 from fieldrank.operators import metrics
 from fieldrank.plans.features import FEATURES, LABEL
 from fieldrank.session import checkpoint_root
+from fieldrank.sources.sinks import write_table
 
 # Boosting settings of the production model.
 N_TREES = 200
@@ -31,6 +32,8 @@ MAX_DEPTH = 3
 LEARNING_RATE = 0.08
 SEED = 42
 HOLDOUT_FRACTION = 0.2
+# Training rows in one task of a boosting pass, about a tenth of a second of work.
+ROWS_PER_TASK = 125_000
 KEY_COLUMNS = ["retailer_id", "date"]
 # Layout of the metadata record saved with a model.
 META_SCHEMA = ("train_rows long, holdout_rows long, positive_rate double, holdout_auc double, "
@@ -71,16 +74,14 @@ def order_pipeline(features: list[str] = FEATURES, n_trees: int = N_TREES, max_d
 def fit(train: DataFrame, features: list[str] = FEATURES, **params) -> PipelineModel:
     """Fit the pipeline on labelled rows.
 
-    Rows are hash-partitioned by key into one partition per core and sorted
-    inside each partition first, so the trees (whose split candidates come
-    from a per-partition sample) do not depend on how the input happened to be
-    partitioned, and each boosting pass runs one task per core. The input is
-    persisted for the boosting passes, and tree state is checkpointed every ten
-    iterations into the shared checkpoint folder.
+    Rows are hash-partitioned by key, as many partitions as their number calls for, and
+    sorted inside each first, so the trees (whose split candidates come from a
+    per-partition sample) depend neither on how the input happened to be partitioned
+    nor on the size of the cluster. The input is persisted for the boosting passes, and
+    tree state is checkpointed every ten iterations into the shared checkpoint folder.
     """
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    n = spark.sparkContext.defaultParallelism
+    checkpoint_root(train.sparkSession)
+    n = max(1, -(-train.count() // ROWS_PER_TASK))
     data = (train.select(*KEY_COLUMNS, *features, F.col(LABEL).cast("double").alias(LABEL))
             .repartition(n, *KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS)
             .persist(StorageLevel.MEMORY_AND_DISK))
@@ -151,34 +152,28 @@ def train_and_save(training_features: DataFrame, path: str, importance_path: str
                    max_depth: int = MAX_DEPTH) -> OrderModel:
     """Split, fit on the train side, evaluate on the holdout, and save everything.
 
+    The split is stored under ``path`` first, and everything else reads it from there.
     Writes the holdout rows, the pipeline and the metadata under ``path`` (the
     metadata last, so its presence marks a complete save) and the feature
     importances as JSON records (largest first) under ``importance_path``.
     """
-    spark = training_features.sparkSession
     rows = training_features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        split = metrics.stratified_split(rows, LABEL, KEY_COLUMNS, HOLDOUT_FRACTION, SEED)
-        split = split.persist(StorageLevel.MEMORY_AND_DISK)
-        train = split.where(F.col("split") == "train")
-        holdout = split.where(F.col("split") == "holdout")
-        pipeline = fit(train, features, n_trees=n_trees, max_depth=max_depth)
-        model = OrderModel(pipeline, list(features), {})
-        auc_row = metrics.roc_auc(score(model, holdout), LABEL, "probability").first()
-        counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()
-        by_side = {r["split"]: r["n"] for r in counts}
-        balance = rows.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
-        meta = {
-            "train_rows": int(by_side.get("train", 0)),
-            "holdout_rows": int(by_side.get("holdout", 0)),
-            "positive_rate": float(balance or 0.0),
-            "holdout_auc": None if auc_row["auc"] is None else float(auc_row["auc"]),
-            "n_trees": n_trees,
-            "max_depth": max_depth,
-            "features": list(features),
-        }
-        save_with_holdout(model, holdout, path, meta, importance_path)
-        split.unpersist()
-        return model
+        split = write_table(metrics.stratified_split(rows, LABEL, KEY_COLUMNS, HOLDOUT_FRACTION, SEED), f"{path}/split", ["split"])
     finally:
         rows.unpersist()
+    holdout = split.where(F.col("split") == "holdout")
+    model = OrderModel(fit(split.where(F.col("split") == "train"), features, n_trees=n_trees, max_depth=max_depth), list(features), {})
+    auc = metrics.roc_auc(score(model, holdout), LABEL, "probability").first()["auc"]
+    sides = {r["split"]: r for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("orders")).collect()}
+    n_rows = {side: r["n"] for side, r in sides.items()}
+    save_with_holdout(model, holdout, path, {
+        "train_rows": n_rows.get("train", 0),
+        "holdout_rows": n_rows.get("holdout", 0),
+        "positive_rate": sum(r["orders"] for r in sides.values()) / max(sum(n_rows.values()), 1),
+        "holdout_auc": auc,
+        "n_trees": n_trees,
+        "max_depth": max_depth,
+        "features": list(features),
+    }, importance_path)
+    return model
