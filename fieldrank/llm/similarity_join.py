@@ -8,13 +8,13 @@ out). Each band uses the cheaper of the two ways. Every set publishes a signatur
 its first segments, as many as the pigeonhole principle needs; sets that share a
 signature are candidates, and the exact similarity of their whole texts decides.
 
-Sets that share a signature are not all compared by their texts. One of them is
-compared with the others first, and those that end up in one component need no further
-comparison. For the rest, a sketch of parity bits bounds the difference of two sets from
-below. Of the pairs that may be linked by it, a task first passes on only as many as
-would join all of them, the nearest first; where some of these turn out not to be
-linked, further rounds pass on more, until no possible link is left unchecked. Sets of
-a frequent signature are compared in blocks by several tasks.
+Sets that share a signature are not all compared by their texts. A sketch of parity bits
+bounds the difference of two sets from below, so texts are only fetched for pairs that it
+leaves open. One set is compared with the others first, and those that end up in one
+component need no further comparison. Of the remaining pairs that may be linked, a task
+first passes on only as many as would join all of them, the nearest first; where some of
+these turn out not to be linked, further rounds pass on more, until no possible link is
+left unchecked. Sets of a frequent signature are compared in blocks by several tasks.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldrank.llm.components import components
-from fieldrank.llm.tables import LAST, stored
+from fieldrank.llm.tables import BROADCAST_ROWS, LAST, stored
 from fieldrank.llm.text_arrays import Texts, grams, groups, hashes, mix
 
 SHINGLE_WORDS = 4
@@ -147,6 +148,22 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, size // 8), axis=0) for s in sketches])
 
 
+def _may_link(percent: int):
+    """Whether the sketches of two sets leave room for a link."""
+    def each(n_a: pa.Array, sketch_a: pa.Array, n_b: pa.Array, sketch_b: pa.Array) -> pa.Array:
+        lengths = np.stack([pc.binary_length(s).to_numpy(zero_copy_only=False) for s in (sketch_a, sketch_b)], axis=1).reshape(-1, 2)
+        apart = np.zeros(len(n_a), np.int64)
+        for pair in np.unique(lengths, axis=0):
+            rows = np.flatnonzero((lengths == pair).all(1))
+            a, b = (np.frombuffer(b"".join(s.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1, pair.min() // 8)
+                    for s in (sketch_a, sketch_b))
+            apart[rows] = np.bitwise_count(np.bitwise_xor.reduce(a, axis=1) ^ np.bitwise_xor.reduce(b, axis=1)).sum(1, dtype=np.int64)
+        a, b = n_a.to_numpy(), n_b.to_numpy()
+        return pa.array((apart * (100 + percent) <= (a + b) * (100 - percent)) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)))
+
+    return F.arrow_udf(each, "boolean")
+
+
 def _classes(documents: DataFrame, doc_id: str, text: str, words: int, also: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_shingles, class, sketch, ...): texts with equal sets have the same class."""
     def each(texts: pa.Array) -> pa.Array:
@@ -340,17 +357,24 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     members = stored(filled.groupBy("class").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
     shared = stored(_candidates(_signature_rows(documents, text, words, percent)))
-    pairs = stored(shared.filter("place > 0").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct())
+    pairs = shared.filter("place > 0").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(members.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = stored(pairs.filter(_may_link(percent)("n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b"))
 
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(members.select("class", "id"), "class"))
     whole = documents.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(LAST)).alias("id"), F.col(text).alias("text"))
-    texts = whole.join(needed.hint("shuffle_hash"), "id")
-    own = _classes(texts.withColumn("both", F.struct("class", "text")), "both", "text", words)  # an id may have several texts
-    texts = stored(own.filter(F.col("doc_id.class") == F.col("class")).select("class", F.col("doc_id.text").alias("text")))
-
     similar = _linked(words, percent)
 
+    def texts_of(candidates: DataFrame) -> DataFrame:
+        """(class, text) of the classes that the candidates name."""
+        needed = stored(candidates.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(members.select("class", "id"), "class"))
+        few = needed.count() <= BROADCAST_ROWS  # then the other documents' texts stay where they are read
+        texts = whole.join(F.broadcast(needed) if few else needed.hint("shuffle_hash"), "id")
+        own = _classes(texts.withColumn("both", F.struct("class", "text")), "both", "text", words)  # an id may have several texts
+        return stored(own.filter(F.col("doc_id.class") == F.col("class")).select("class", F.col("doc_id.text").alias("text")))
+
     def verified(candidates: DataFrame) -> DataFrame:
+        texts = texts_of(candidates)
         with_b = candidates.join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
         with_a = with_b.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
         return stored(with_a.filter(similar("text_a", "text_b")).select("a", "b"))

@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fieldrank.llm import similarity_join
 from fieldrank.llm.similarity_join import signatures, similar_groups
 from tests.llm.rows import odd_documents, words
 
@@ -65,3 +67,19 @@ def test_linked_sets_share_a_signature(n):
         other = np.unique(np.concatenate([base[gone:], rng.integers(0, 1 << 63, added, dtype=np.uint64)]))
         if 100 * (n - gone) >= 85 * (n + added) and gone + added:
             assert np.intersect1d(signatures(base, 85), signatures(other, 85)).size
+
+
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in (1, 3, 40, 900, 1100, 5000):
+        for lost in (0, 0.05, 0.08, 0.16, 0.2, 0.5):
+            whole = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            pairs.append((whole, np.unique(np.concatenate([whole[round(n * lost):], rng.integers(0, 1 << 63, round(n * lost / 9)).astype(np.uint64)]))))
+    sides = [[p[side] for p in pairs] for side in (0, 1)]
+    sketches = [similarity_join._sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)])) for sets in sides]
+    columns = [c for sets, sketch in zip(sides, sketches, strict=True) for c in (pa.array([len(s) for s in sets]), pa.array(sketch, pa.binary()))]
+    open_ = similarity_join._may_link(85).func(*columns).to_pylist()
+    linked = [100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)) for a, b in pairs]
+    assert any(linked) and not all(open_) and all(o or not link for o, link in zip(open_, linked, strict=True))
+    assert similarity_join._may_link(85).func(*[c[:0] for c in columns]).to_pylist() == []
