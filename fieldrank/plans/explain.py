@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldrank.plans import boosting
 from fieldrank.plans.model import OrderModel
 
-#: The trees add up to half the log-odds of class 1.
-LOG_ODDS = 2.0
 #: Rows that walk down the trees together; bounds the memory of a task.
 ROWS_AT_ONCE = 2048
 
@@ -55,20 +54,15 @@ class Forest:
 
 
 def forest(spark: SparkSession, model: OrderModel, model_path: str) -> Forest:
-    """The trees of a saved model, read from its table of nodes (a few thousand rows, bounded by its settings)."""
-    trees = model.pipeline.stages[-1]
-    saved = f"{model_path}/pipeline/stages/{len(model.pipeline.stages) - 1}_{trees.uid}/data"
-    nodes = spark.read.parquet(saved).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).orderBy("treeID", "id").toPandas()
-    first = nodes.groupby("treeID").cumcount().eq(0).to_numpy().nonzero()[0]
-    start = first[nodes.treeID.to_numpy()]  # trees and their nodes are numbered from 0 without gaps
-    own = np.arange(len(nodes))
-    leaf = (nodes.leftChild < 0).to_numpy()
-    left, right = (np.where(leaf, own, start + nodes[c].to_numpy()) for c in ("leftChild", "rightChild"))
-    weight = np.asarray(trees.treeWeights)[nodes.treeID.to_numpy()]
-    return Forest(first, np.where(leaf, 0, nodes.featureIndex), nodes.threshold.fillna(0).to_numpy(), left, right,
-                  LOG_ODDS * weight * nodes.prediction.to_numpy(), trees.getMaxDepth())
+    """The trees of a saved model, read from its table of nodes."""
+    trees = boosting.from_nodes(spark.read.schema(boosting.NODE_SCHEMA).parquet(f"{model_path}/trees"))
+    n, size = trees.value.shape
+    node = np.arange(size)
+    leaf = node >= size // 2
+    roots = np.arange(n) * size
+    left, right = ((roots[:, None] + np.where(leaf, node, 2 * node + side)).ravel() for side in (1, 2))
+    feature, limit = (np.pad(part, ((0, 0), (0, size - size // 2))).ravel() for part in (trees.feature, trees.limit))
+    return Forest(roots, feature, limit, left, right, trees.value.ravel(), trees.max_depth)
 
 
 def _contributions(trees: Forest, values: list[Column]) -> Column:
@@ -87,7 +81,7 @@ def score_explanations(features: DataFrame, model: OrderModel, trees: Forest) ->
     ``features`` is the snapshot that is scored. Base and contributions add up to the
     log-odds of the retailer's probability. Ties in rank go by feature name.
     """
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in model.features]
+    values = boosting.inputs(model.features)
     rows = features.select("retailer_id", F.array(*values).alias("values"), _contributions(trees, values).alias("moves"))
     told = F.array(*[F.struct((F.lit(0.0) - F.col("moves")[k]).alias("order"), F.lit(name).alias("feature"), F.col("values")[k].alias("value"),
                               F.col("moves")[k].alias("contribution")) for k, name in enumerate(model.features)])
