@@ -1,9 +1,9 @@
 """Gradient-boosted trees for labels of 0 and 1, fitted where the rows are.
 
 The values of each feature are dealt to at most 32 ranges, and trees split only between
-ranges. A row then takes one byte for each feature, and all that is needed to choose a
-split are the sums of each range: tasks send these sums, never rows. The sums are of whole
-numbers, so the trees don't depend on how the rows are dealt to tasks.
+ranges. A row then takes a few bytes, and all that is needed to choose a split are the sums
+of each range: tasks send these sums, never rows. The sums are of whole numbers, so the
+trees don't depend on how the rows are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +24,32 @@ RANGES = 32
 #: Limits between ranges are quantiles of about this many rows; every row is used to fit the trees.
 ROWS_FOR_LIMITS = 100_000
 #: A pass has one task for each core, unless that gives tasks more rows than the first number or fewer than the second.
-MOST_ROWS, FEWEST_ROWS = 4_000_000, 50_000
+MOST_ROWS, FEWEST_ROWS = 8_000_000, 50_000
 #: Trees that passes add to a row's stored score before it is stored anew.
-TREES_ADDED = 8
-#: Arrow batches that make up one block of rows; large blocks keep the cost of each array step small.
-BATCHES_IN_BLOCK = 8
-#: Targets are summed up in units of 1 / TARGET_UNIT.
-TARGET_UNIT = 2.0**26
-#: Features are counted jointly as long as they have no more cells than this together.
-JOINT_CELLS = 1024
+TREES_ADDED = 4
+#: Rows are packed in pieces, and worked on in blocks of so many pieces, which stay in the processor's cache.
+PIECE, PIECES_IN_BLOCK = 4_000, 8
+#: Targets, from -4 to 4, are summed up in units of 1 / TARGET_UNIT.
+TARGET_UNIT, MOST_TARGET = 2.0**20, 4
+#: What counts a row in a block's sums: more than all targets of a block, so that one sum holds both.
+ROW_UNIT = 2.0**38
+#: Features share a number as long as it has no more bits than this, and are then counted jointly.
+JOINT_BITS = 10
 NODE_SCHEMA = "tree int, node int, feature int, split_limit double, gain double, log_odds double"
 #: The trees add up to half the log-odds of class 1.
 LOG_ODDS = 2.0
 
-# Rows of a task: ranges (features x rows), whether the label is 1, and the score so far.
+
+@dataclass
+class Field:
+    """Where a feature's range stands in a row's packed numbers."""
+
+    number: int
+    shift: int
+    bits: int
+
+
+# Rows of a task: packed ranges (numbers x rows), whether the label is 1, and the score so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -69,23 +81,6 @@ def inputs(features: Sequence[str]) -> list[Column]:
     return [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
 
 
-def _place(columns: Sequence[np.ndarray], feature: np.ndarray, limit: np.ndarray, depth: int, node: int = 0) -> np.ndarray:
-    """The place of each row among the nodes ``depth`` levels below a node, counted from the left."""
-    if depth == 0:
-        return np.uint8(0)
-    left, right = (_place(columns, feature, limit, depth - 1, 2 * node + side) for side in (1, 2))
-    goes_right = (~(columns[feature[node]] <= limit[node])).view(np.uint8)
-    # unlike a choice between two arrays, this needs no branch for each row; one byte holds the places of 8 levels
-    return left + goes_right * (right + np.uint8(1 << depth - 1) - left)
-
-
-def _added(score: np.ndarray, columns: Sequence[np.ndarray], trees: Iterable[tuple]) -> np.ndarray:
-    """The score after more trees; each is given by the features, limits and values of its nodes."""
-    for feature, limit, value in trees:
-        score = score + value[len(feature):].take(_place(columns, feature, limit, len(value).bit_length() - 1), mode="clip")
-    return score
-
-
 def _limits(values: np.ndarray) -> np.ndarray:
     """Where to cut a feature's values into ranges: between all of them if they are few, else at quantiles."""
     distinct = np.unique(values[~np.isnan(values)])
@@ -95,61 +90,92 @@ def _limits(values: np.ndarray) -> np.ndarray:
     return cuts[cuts < distinct[-1]]
 
 
-def _blocks(rows: DataFrame, limits: list[np.ndarray], n_tasks: int) -> RDD:
-    """The rows (columns: features, then label) as blocks of ranges, evenly dealt to tasks."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *values, label = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            ranges = np.stack([np.searchsorted(cuts, v) for cuts, v in zip(limits, values, strict=True)]).astype(np.uint8)
-            yield pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in (ranges, label > 0)], ["ranges", "ordered"])
-
-    def unpack(packed: Iterator[Row]) -> Iterator[Block]:
-        while some := list(islice(packed, BATCHES_IN_BLOCK)):
-            ordered = np.concatenate([np.frombuffer(row.ordered, bool) for row in some])
-            ranges = [np.frombuffer(row.ranges, np.uint8).reshape(len(limits), -1) for row in some]
-            yield np.concatenate(ranges, axis=1), ordered, np.zeros(len(ordered))
-
-    return rows.mapInArrow(pack, "ranges binary, ordered binary").repartition(n_tasks).rdd.mapPartitions(unpack)
+def _fields(sizes: list[int]) -> list[Field]:
+    """Deal the features, given by their numbers of ranges, to as few numbers as hold them."""
+    fields, used = {}, []
+    for f in sorted(range(len(sizes)), key=lambda f: -sizes[f]):
+        bits = (sizes[f] - 1).bit_length()
+        number = next((k for k, taken in enumerate(used) if taken + bits <= JOINT_BITS), len(used))
+        used += [0] * (number == len(used))
+        fields[f] = Field(number, used[number], bits)
+        used[number] += bits
+    return [fields[f] for f in range(len(sizes))]
+
+
+def _pack(batches: Iterator[pa.RecordBatch], limits: list[np.ndarray], fields: list[Field]) -> Iterator[pa.RecordBatch]:
+    """Rows (columns: features, then label) as pieces of packed ranges and labels."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE):
+            *values, label = (c.to_numpy(zero_copy_only=False) for c in batch.slice(start, PIECE).columns)
+            packed = np.zeros((1 + max(field.number for field in fields), len(label)), np.uint16)
+            for cuts, field, column in zip(limits, fields, values, strict=True):
+                packed[field.number] |= np.searchsorted(cuts, column).astype(np.uint16) << np.uint16(field.shift)
+            yield pa.record_batch([pa.array([a.tobytes()], pa.binary()) for a in (packed, label > 0)], ["packed", "ordered"])
+
+
+def _blocks(pieces: Iterator[Row]) -> Iterator[Block]:
+    while some := list(islice(pieces, PIECES_IN_BLOCK)):
+        ordered = np.concatenate([np.frombuffer(row.ordered, bool) for row in some])
+        packed = [np.frombuffer(row.packed, np.uint16).reshape(-1, len(row.ordered)) for row in some]
+        yield np.concatenate(packed, axis=1), ordered, np.zeros(len(ordered), np.float32)
+
+
+def _place(packed: np.ndarray, fields: list[Field], feature: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
+    """The place of each row among a tree's nodes of a depth, counted from the left."""
+    place = np.zeros(packed.shape[1], np.uint8)
+    for level in range(depth):
+        right = np.zeros(len(place), bool)
+        for k in range(1 << level):
+            node = (1 << level) - 1 + k
+            if last[node] < RANGES:  # else all rows go left
+                field = fields[feature[node]]
+                ranges = packed[field.number] >> np.uint16(field.shift) & np.uint16((1 << field.bits) - 1)
+                right |= (place == k) & (ranges > last[node])
+        place = 2 * place + right
+    return place
+
+
+def _added(score: np.ndarray, packed: np.ndarray, fields: list[Field], trees: Iterable[tuple]) -> np.ndarray:
+    """The score after more trees; each is given by the features, last left ranges and values of its nodes."""
+    for feature, last, value in trees:
+        place = _place(packed, fields, feature, last, len(value).bit_length() - 1)
+        score = score + value[len(feature):].astype(np.float32).take(place, mode="clip")
+    return score
 
 
-def _joint(sizes: list[int]) -> list[list[int]]:
-    """Features to count together, so that a pass counts each row fewer times."""
-    groups: list[list[int]] = []
-    for f in sorted(range(len(sizes)), key=lambda f: -sizes[f]):
-        fits = (g for g in groups if np.prod([sizes[k] for k in g]) * sizes[f] <= JOINT_CELLS)
-        if (group := next(fits, None)) is None:
-            groups.append([f])
-        else:
-            group.append(f)
-    return groups
+def _stored(block: Block, fields: list[Field], trees: list[tuple]) -> Block:
+    packed, ordered, score = block
+    return packed, ordered, _added(score, packed, fields, trees)
 
 
-def _sums(blocks: Iterator[Block], sizes: list[int], trees: list[tuple], first: bool, feature: np.ndarray, limit: np.ndarray,
-          depth: int) -> Iterator[np.ndarray]:
-    """Count and summed target of a task's rows by node of the level, feature and range.
+def _sums(blocks: Iterator[Block], fields: list[Field], trees: list[tuple], first: bool, feature: np.ndarray, last: np.ndarray,
+          depth: int, chosen: Sequence[int]) -> Iterator[np.ndarray]:
+    """Count and summed target of a task's rows by chosen node of a level, feature and range.
 
     The target is what the trees so far leave to be explained: for the first tree the label
     as -1 or 1, then the slope of the logistic loss.
     """
-    groups, nodes = _joint(sizes), 1 << depth
-    totals = [np.zeros((2, nodes * int(np.prod([sizes[f] for f in g])))) for g in groups]
-    for ranges, ordered, score in blocks:
-        sign = np.where(ordered, 1.0, -1.0)
-        target = sign if first else 4 * sign / (1 + np.exp(2 * sign * _added(score, ranges, trees)))
-        target = np.rint(target * TARGET_UNIT)
-        place = np.broadcast_to(_place(ranges, feature, limit, depth), len(sign)).astype(np.int32)
-        for group, total in zip(groups, totals, strict=True):
-            cell = place
-            for f in group:
-                cell = cell * np.int32(sizes[f]) + ranges[f]
-            cell = cell.astype(np.intp)
-            total[0] += np.bincount(cell, minlength=total.shape[1])
-            total[1] += np.bincount(cell, target, total.shape[1])
-    out = np.zeros((2, nodes, len(sizes), RANGES), np.int64)
-    for group, total in zip(groups, totals, strict=True):
-        cells = total.reshape(2, nodes, *(sizes[f] for f in group))
-        for k, f in enumerate(group):
-            out[:, :, f, :sizes[f]] = cells.sum(axis=tuple(2 + i for i in range(len(group)) if i != k))
+    cells = len(chosen) << JOINT_BITS
+    totals = np.zeros((2, 1 + max(field.number for field in fields), cells))
+    for packed, ordered, score in blocks:
+        at = 0
+        if depth:
+            place = _place(packed, fields, feature, last, depth)
+            node = sum((place == k) * np.uint8(i) for i, k in enumerate(chosen, 1))
+            rows = np.flatnonzero(node)
+            at = (node.take(rows).astype(np.intp) - 1) << JOINT_BITS
+            packed, ordered, score = packed.take(rows, axis=1), ordered.take(rows), score.take(rows)
+        sign = np.where(ordered, np.float32(1), np.float32(-1))
+        target = sign if first else MOST_TARGET * sign / (1 + np.exp(2 * sign * _added(score, packed, fields, trees)))
+        weight = np.rint((target + MOST_TARGET) * np.float32(TARGET_UNIT)).astype(float) + ROW_UNIT
+        sums = np.stack([np.bincount(at + number.astype(np.intp), weight, cells) for number in packed])
+        count = np.floor(sums / ROW_UNIT)
+        totals[0] += count
+        totals[1] += sums - count * (ROW_UNIT + MOST_TARGET * TARGET_UNIT)
+    out = np.zeros((2, len(chosen), len(fields), RANGES), np.int64)
+    for f, field in enumerate(fields):
+        by_range = totals[:, field.number].reshape(2, len(chosen), -1, 1 << field.bits, 1 << field.shift)
+        out[:, :, f, :1 << field.bits] = by_range.sum(axis=(2, 4))
     yield out
 
 
@@ -173,36 +199,48 @@ def _best_split(count: np.ndarray, total: np.ndarray) -> tuple[int, int, float,
 
 
 def fit(rows: DataFrame, features: Sequence[str], label: str, n_trees: int, max_depth: int, learning_rate: float) -> Trees:
-    """Fit trees on all rows; the first one counts in full, the others by the learning rate. Null features count as 0."""
+    """Fit trees on all rows; the first one counts in full, the others by the learning rate. Null features count as 0.
+
+    Only the smaller side of a split is summed up: the other has the rest of its parent's sums.
+    """
     n = rows.count()
     some = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(n, 1))) < ROWS_FOR_LIMITS).select(*inputs(features)).toPandas()
     limits = [_limits(some[f].to_numpy()) for f in features]
+    fields = _fields([len(cuts) + 1 for cuts in limits])
     n_tasks = max(1, -(-n // MOST_ROWS), min(n // FEWEST_ROWS, rows.sparkSession.sparkContext.defaultParallelism))
-    sizes = [len(cuts) + 1 for cuts in limits]
-    blocks, before = _blocks(rows.select(*inputs(features), F.col(label).cast("double")), limits, n_tasks), None
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    pieces = rows.select(*inputs(features), F.col(label).cast("double")).mapInArrow(
+        partial(_pack, limits=limits, fields=fields), "packed binary, ordered binary")
+    blocks, before = pieces.repartition(n_tasks).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK), None
     inner = (1 << max_depth) - 1
     trees, added = [], []
     try:
         for t in range(n_trees):
             feature, last = np.zeros(inner, np.int64), np.full(inner, RANGES, np.uint8)
             gain, mean = np.zeros(inner), np.zeros(2 * inner + 1)
+            sums, smaller = None, []
             for depth in range(max_depth):
-                count, total = blocks.mapPartitions(partial(
-                    _sums, sizes=sizes, trees=added, first=t == 0, feature=feature, limit=last, depth=depth)).reduce(np.add)
+                chosen = [2 * k + side for k, side in enumerate(smaller)] if depth else [0]
+                part = blocks.mapPartitions(partial(_sums, fields=fields, trees=added, first=t == 0, feature=feature, last=last,
+                                                    depth=depth, chosen=chosen)).reduce(np.add)
                 if before is not None:
                     before, _ = None, before.unpersist()
+                if depth:
+                    rest = sums - part
+                    sums = np.stack([x[:, k] for k, side in enumerate(smaller) for x in ((rest, part) if side else (part, rest))], axis=1)
+                else:
+                    sums = part
+                    mean[0] = sums[1, 0, 0].sum() / TARGET_UNIT / max(sums[0, 0, 0].sum(), 1)
+                smaller = []
                 for k in range(1 << depth):
-                    node = (1 << depth) - 1 + k
-                    feature[node], last[node], gain[node], *sides = _best_split(count[k].astype(float), total[k] / TARGET_UNIT)
-                    mean[2 * node + 1:2 * node + 3] = sides if count[k].any() else mean[node]
-                    if node == 0:
-                        mean[0] = total[0, 0].sum() / TARGET_UNIT / max(count[0, 0].sum(), 1)
+                    node, count = (1 << depth) - 1 + k, sums[0, k]
+                    feature[node], last[node], gain[node], *sides = _best_split(count.astype(float), sums[1, k] / TARGET_UNIT)
+                    mean[2 * node + 1:2 * node + 3] = sides if count.any() else mean[node]
+                    smaller.append(int(2 * count[feature[node], :last[node] + 1].sum() > count[0].sum()))
             value = mean * (learning_rate if t else 1.0)
             trees.append((feature, last, gain, value))
             added = [*added, (feature, last, value)]
             if len(added) == TREES_ADDED:
-                before, blocks = blocks, blocks.map(partial(_stored, trees=added)).persist(StorageLevel.MEMORY_AND_DISK)
+                before, blocks = blocks, blocks.map(partial(_stored, fields=fields, trees=added)).persist(StorageLevel.MEMORY_AND_DISK)
                 added = []
     finally:
         blocks.unpersist()
@@ -231,11 +269,6 @@ def from_nodes(table: DataFrame) -> Trees:
     return Trees(feature.astype(np.int64), limit, gain, saved.log_odds.to_numpy().reshape(shape))
 
 
-def _stored(block: Block, trees: list[tuple]) -> Block:
-    ranges, ordered, score = block
-    return ranges, ordered, _added(score, ranges, trees)
-
-
 def log_odds(trees: Trees, features: Sequence[str]) -> Column:
     """The log-odds of class 1, in Spark's own functions."""
     saved = json.dumps([{"feature": f.tolist(), "split_limit": np.nan_to_num(limit).tolist(), "log_odds": value.tolist()}

@@ -1,8 +1,10 @@
 """Boosted trees on small rows made up for these tests."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from fieldrank.plans import boosting
 
@@ -35,3 +37,21 @@ def test_equal_labels_and_equal_rows_are_not_split(spark):
     for labels in ([1] * 4, [0, 1, 0, 1]):
         trees = boosting.fit(spark.createDataFrame([(3.0, y) for y in labels], "a double, y int"), ["a"], "y", 2, 2, 0.1)
         assert np.isinf(trees.limit).all() and trees.importances(1) == [0.0]
+
+
+def test_packed_rows_keep_all_ranges_and_sum_up_exactly():
+    rng = np.random.default_rng(3)
+    sizes = [32, 32, 30, 23, 7, 4, 3, 2]
+    columns, label = [rng.integers(0, n, 9000) for n in sizes], rng.integers(0, 2, 9000)
+    limits, fields = [np.arange(n - 1) + 0.5 for n in sizes], boosting._fields(sizes)
+    batch = pa.record_batch([pa.array(c.astype(float)) for c in [*columns, label]], [*"abcdefgh", "y"])
+    pieces = [SimpleNamespace(**row) for part in boosting._pack(iter([batch]), limits, fields) for row in part.to_pylist()]
+    blocks = list(boosting._blocks(iter(pieces)))
+    assert sum(part.nbytes for block in blocks for part in block) <= 13 * 9000
+
+    feature, last = np.array([1, 0, 0]), np.array([20, boosting.RANGES, boosting.RANGES], np.uint8)
+    count, total = next(boosting._sums(iter(blocks), fields, [], True, feature, last, 1, [1]))[:, 0]
+    right = columns[1] > 20
+    for f, column in enumerate(columns):
+        assert np.array_equal(count[f], np.bincount(column[right], minlength=32))
+        assert np.array_equal(total[f] / boosting.TARGET_UNIT, np.bincount(column[right], 2 * label[right] - 1, 32))
