@@ -55,3 +55,14 @@ def test_packed_rows_keep_all_ranges_and_sum_up_exactly():
     for f, column in enumerate(columns):
         assert np.array_equal(count[f], np.bincount(column[right], minlength=32))
         assert np.array_equal(total[f] / boosting.TARGET_UNIT, np.bincount(column[right], 2 * label[right] - 1, 32))
+
+
+def test_many_trees_score_as_compiled_conditions(spark):
+    """Null counts as 0 on both sides of a limit, and NaN as above all limits."""
+    n = 200
+    limit = np.tile([[-1.0, -2.0, 0.0]], (n, 1))
+    trees = boosting.Trees(np.zeros((n, 3), int), limit, np.ones((n, 3)), np.tile([[0.0, 0, 0, 1, 2, 3, 4]], (n, 1)))
+    table = spark.createDataFrame([(-3.0,), (-1.5,), (0.0,), (None,), (5.0,), (float("nan"),)], "a double")
+    scored = table.select(boosting.log_odds(trees, ["a"]).alias("s"))
+    assert [row.s / n for row in scored.collect()] == [1, 2, 3, 3, 4, 4]
+    assert "aggregate(" not in scored._jdf.queryExecution().optimizedPlan().toString()
