@@ -28,10 +28,8 @@ MOST_ROWS, FEWEST_ROWS = 8_000_000, 50_000
 TREES_ADDED = 4
 #: Rows are packed in pieces, and worked on in blocks of so many pieces, which stay in the processor's cache.
 PIECE, PIECES_IN_BLOCK = 4_000, 8
-#: Targets, from -4 to 4, are summed up in units of 1 / TARGET_UNIT.
-TARGET_UNIT, MOST_TARGET = 2.0**20, 4
-#: What counts a row in a block's sums: more than all targets of a block, so that one sum holds both.
-ROW_UNIT = 2.0**38
+#: Targets are summed up in units of 1 / TARGET_UNIT.
+TARGET_UNIT = 2.0**26
 #: Features share a number as long as it has no more bits than this, and are then counted jointly.
 JOINT_BITS = 10
 NODE_SCHEMA = "tree int, node int, feature int, split_limit double, gain double, log_odds double"
@@ -116,7 +114,7 @@ def _blocks(pieces: Iterator[Row]) -> Iterator[Block]:
     while some := list(islice(pieces, PIECES_IN_BLOCK)):
         ordered = np.concatenate([np.frombuffer(row.ordered, bool) for row in some])
         packed = [np.frombuffer(row.packed, np.uint16).reshape(-1, len(row.ordered)) for row in some]
-        yield np.concatenate(packed, axis=1), ordered, np.zeros(len(ordered), np.float32)
+        yield np.concatenate(packed, axis=1), ordered, np.zeros(len(ordered))
 
 
 def _place(packed: np.ndarray, fields: list[Field], feature: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
@@ -138,7 +136,7 @@ def _added(score: np.ndarray, packed: np.ndarray, fields: list[Field], trees: It
     """The score after more trees; each is given by the features, last left ranges and values of its nodes."""
     for feature, last, value in trees:
         place = _place(packed, fields, feature, last, len(value).bit_length() - 1)
-        score = score + value[len(feature):].astype(np.float32).take(place, mode="clip")
+        score = score + value[len(feature):].take(place, mode="clip")
     return score
 
 
@@ -164,13 +162,13 @@ def _sums(blocks: Iterator[Block], fields: list[Field], trees: list[tuple], firs
             rows = np.flatnonzero(node)
             at = (node.take(rows).astype(np.intp) - 1) << JOINT_BITS
             packed, ordered, score = packed.take(rows, axis=1), ordered.take(rows), score.take(rows)
-        sign = np.where(ordered, np.float32(1), np.float32(-1))
-        target = sign if first else MOST_TARGET * sign / (1 + np.exp(2 * sign * _added(score, packed, fields, trees)))
-        weight = np.rint((target + MOST_TARGET) * np.float32(TARGET_UNIT)).astype(float) + ROW_UNIT
-        sums = np.stack([np.bincount(at + number.astype(np.intp), weight, cells) for number in packed])
-        count = np.floor(sums / ROW_UNIT)
-        totals[0] += count
-        totals[1] += sums - count * (ROW_UNIT + MOST_TARGET * TARGET_UNIT)
+        sign = np.where(ordered, 1.0, -1.0)
+        target = sign if first else 4 * sign / (1 + np.exp(2 * sign * _added(score, packed, fields, trees)))
+        target = np.rint(target * TARGET_UNIT)
+        for k, number in enumerate(packed):
+            cell = at + number.astype(np.intp)
+            totals[0, k] += np.bincount(cell, minlength=cells)
+            totals[1, k] += np.bincount(cell, target, cells)
     out = np.zeros((2, len(chosen), len(fields), RANGES), np.int64)
     for f, field in enumerate(fields):
         by_range = totals[:, field.number].reshape(2, len(chosen), -1, 1 << field.bits, 1 << field.shift)
