@@ -79,6 +79,21 @@ def test_stratified_split_is_exact_and_independent_of_partitioning(spark):
     assert {(r[0], r[1]) for r in c.where("split = 'holdout'").collect()} != ha
 
 
+def test_stratified_split_moves_only_rows_near_the_end_of_a_quota(spark):
+    rows = spark.range(4000).select("id", (F.col("id") % 5 == 0).cast("int").alias("y")).repartition(7)
+    rows = rows.withColumn("part", F.spark_partition_id()).localCheckpoint()
+    split = metrics.stratified_split(rows, "y", ["id"], 0.2, bucket_bits=6)
+    assert split.count() == 4000 and split.where("split = 'holdout'").count() == 800
+    assert split.where(F.spark_partition_id() != F.col("part")).count() < 200
+
+
+def test_stratified_split_is_exact_with_small_labels_and_repeated_keys(spark):
+    rows = spark.createDataFrame([(k % 40, k, k % 4) for k in range(400)] + [(1, 1, 9)], "a int, v int, y int")
+    split = metrics.stratified_split(rows, "y", ["a"], 0.2, bucket_bits=3)
+    sides = {(r["y"], r["split"]): r["count"] for r in split.groupBy("y", "split").count().collect()}
+    assert sides == {(y, side): n for y in range(4) for side, n in (("holdout", 20), ("train", 80))} | {(9, "holdout"): 1}
+
+
 def test_global_rank_matches_sort_with_ties(spark):
     rng = random.Random(3)
     rows = [(f"R{rng.randint(0, 10**6):010d}", float(rng.choice([10.0, 20.5, 20.5, 33.3, 99.9])))
