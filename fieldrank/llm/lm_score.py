@@ -39,13 +39,18 @@ SIDE = 3
 WIDTH = 16
 ROUNDS = 2
 BATCH = 4096
-#: Multiplications in one matrix product; larger ones start threads, which costs more than it saves here.
-PRODUCT = 1 << 18
+#: Multiplications in one matrix product; larger ones take two to three times as long for each word.
+PRODUCT = 1_000_000
+#: Weights that are adjusted at a time, so that they stay in the processor's cache.
+WEIGHTS = 1 << 14
+#: Powers of e up to this one, and sums of them, fit into single precision.
+LARGEST_POWER = 80
 RATE = 0.01
 #: Pieces in which weights are averaged, each in one task.
 PIECES = 8
 
 OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
+DIAGONAL = np.arange(WIDTH)
 
 
 def n_classes(distinct: int) -> int:
@@ -59,11 +64,14 @@ def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
 
 
 class Network:
-    """The bidirectional window network, its weights views of one flat array."""
+    """The bidirectional window network, its weights views of one flat array.
+
+    Words are worked on in the order of their ids, so that a part has few classes.
+    """
 
     def __init__(self, weights: np.ndarray, n_classes: int = CLASSES):
         self.weights, self.n_classes, at = weights, n_classes, 0
-        self.part = max(1, PRODUCT // (WIDTH * n_classes))  # words worked on at a time
+        self.part = max(1, PRODUCT // ((WIDTH + 1) * 2 * n_classes))  # words worked on at a time
         for name, shape in _shapes(n_classes).items():
             size = int(np.prod(shape))
             setattr(self, name, weights[at:at + size].reshape(shape))
@@ -81,52 +89,83 @@ class Network:
         own.member_base[:] = np.log(table / table.sum(1, keepdims=True))
         return own
 
-    def _forward(self, around: np.ndarray, ids: np.ndarray) -> tuple:
-        inner = self.base + np.zeros((len(ids), 1), self.base.dtype)
-        for near, place in zip(around, self.places, strict=True):
-            inner += self.words.take(near, 0) * place
-        inner, shares = np.tanh(inner), []
-        for weights, base in ((self.classes, self.class_base), (self.members, self.member_base.take(ids // self.n_classes, 0))):
-            share = inner @ weights
-            share += base
-            share -= share.max(1, keepdims=True)
+    def _parts(self, around: np.ndarray, ids: np.ndarray) -> Iterator[_Part]:
+        """Parts of words in the order of their ids; ``around`` has one row for each word.
+
+        A part is only valid until the next one, which reuses its memory.
+        """
+        kind, n = self.weights.dtype, self.n_classes
+        places = np.zeros((2 * SIDE, WIDTH, WIDTH), kind)
+        places[:, DIAGONAL, DIAGONAL] = self.places
+        places = places.reshape(-1, WIDTH)
+        biases = max(np.abs(self.class_base).max(), np.abs(self.member_base).max())
+        outputs = np.zeros((WIDTH + 1, 2 * n), kind)
+        outputs[:WIDTH, :n], outputs[:WIDTH, n:], outputs[WIDTH, :n] = self.classes, self.members, self.class_base
+        safe = np.abs(outputs[:WIDTH]).sum(0).max() + biases < LARGEST_POWER
+        of_class, member = np.divmod(ids, n)
+        inner, ones = np.ones((self.part, WIDTH + 1), kind), np.ones(n, kind)
+        for at in range(0, len(ids), self.part):
+            own = of_class[at:at + self.part]
+            near = self.words.take(around[at:at + self.part], 0).reshape(len(own), -1)
+            inner = inner[:len(own)]
+            np.tanh(near @ places + self.base, out=inner[:, :WIDTH])  # the last column stays 1, for the biases
+            share = inner @ outputs
+            share[:, n:] += self.member_base.take(own, 0)
+            share = share.reshape(-1, n)  # two rows for each word: classes, members
+            if not safe:
+                share -= share.max(1, keepdims=True)
             np.exp(share, out=share)
-            share /= share.sum(1, keepdims=True)
-            shares.append(share)
-        rows = np.arange(len(ids))
-        score = np.log(shares[0][rows, ids // self.n_classes]) + np.log(shares[1][rows, ids % self.n_classes])
-        return inner, shares, rows, score
+            share *= 1 / (share @ ones)[:, None]
+            true = np.stack([own, member[at:at + self.part] + n]) + 2 * n * np.arange(len(own))
+            yield _Part(slice(at, at + self.part), own, near, places, inner, share.reshape(-1, 2 * n), true)
 
     def log_probabilities(self, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Of each id, given the ids around it."""
-        return np.concatenate([np.empty(0, self.weights.dtype), *(
-            self._forward(around[:, at:at + self.part], ids[at:at + self.part])[3] for at in range(0, len(ids), self.part))])
+        order, out = np.argsort(ids), np.empty(len(ids), self.weights.dtype)
+        for part in self._parts(around.T[order], ids[order]):
+            out[order[part.at]] = np.log(part.share.reshape(-1).take(part.true)).sum(0)
+        return out
 
     def gradient(self, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability, for all weights."""
-        out = Network(np.zeros_like(self.weights), self.n_classes)
-        order = np.argsort(ids)  # a class's words stand together
-        around, ids = around[:, order], ids[order]
-        for at in range(0, len(ids), self.part):
-            self._add_gradient(out, around[:, at:at + self.part], ids[at:at + self.part])
+        out, n, order = Network(np.zeros_like(self.weights), self.n_classes), self.n_classes, np.argsort(ids)
+        around, to_words = around.T[order], np.concatenate([self.classes.T, self.members.T])
+        pulls, of_places = np.empty((len(ids), 2 * SIDE * WIDTH), self.weights.dtype), 0
+        for part in self._parts(around, ids[order]):
+            part.share.reshape(-1)[part.true] -= 1
+            slopes = part.inner.T @ part.share
+            out.classes += slopes[:WIDTH, :n]
+            out.members += slopes[:WIDTH, n:]
+            out.class_base += slopes[WIDTH, :n]
+            new = np.diff(part.of_class, prepend=-1) != 0
+            present = part.of_class[new]
+            is_class = np.zeros((len(new), len(present)), self.weights.dtype)
+            is_class[np.arange(len(new)), np.cumsum(new) - 1] = 1
+            out.member_base[present] += is_class.T @ part.share[:, n:]
+            back = part.share @ to_words
+            back *= 1 - part.inner[:, :WIDTH] ** 2
+            out.base += back.sum(0)
+            of_places = of_places + part.near.T @ back
+            np.matmul(back, part.places.T, out=pulls[part.at])
+        out.places[:] = of_places.reshape(-1, WIDTH, WIDTH)[:, DIAGONAL, DIAGONAL]
+        pair = np.result_type(self.weights.dtype, np.complex64)  # adds two weights at once
+        cells = (around * (WIDTH // 2))[:, :, None] + np.arange(WIDTH // 2)
+        np.add.at(out.words.reshape(-1).view(pair), cells.ravel(), pulls.reshape(-1).view(pair))
         out.weights /= len(ids)
         return out.weights
 
-    def _add_gradient(self, out: Network, around: np.ndarray, ids: np.ndarray) -> None:
-        inner, (of_class, of_member), rows, _ = self._forward(around, ids)
-        of_class[rows, ids // self.n_classes] -= 1
-        of_member[rows, ids % self.n_classes] -= 1
-        out.classes += inner.T @ of_class
-        out.class_base += of_class.sum(0)
-        out.members += inner.T @ of_member
-        present, first = np.unique(ids // self.n_classes, return_index=True)
-        out.member_base[present] += np.add.reduceat(of_member, first)
-        back = (of_class @ self.classes.T + of_member @ self.members.T) * (1 - inner ** 2)
-        out.base += back.sum(0)
-        words = out.words.reshape(-1)
-        for place, near in enumerate(around):
-            out.places[place] += np.einsum("nw,nw->w", self.words.take(near, 0), back)
-            np.add.at(words, (near[:, None] * WIDTH + np.arange(WIDTH)).ravel(), (back * self.places[place]).ravel())
+
+@dataclass
+class _Part:
+    """Some words on their way through the network."""
+
+    at: slice
+    of_class: np.ndarray
+    near: np.ndarray  #: weights of the ids around them
+    places: np.ndarray  #: sums these up by place
+    inner: np.ndarray
+    share: np.ndarray  #: probabilities of all classes, then of the members of the word's class
+    true: np.ndarray  #: where the probabilities of the word itself stand
 
 
 class Vocabulary:
@@ -198,10 +237,12 @@ def _trained(documents: DataFrame, classes: int, vocabulary: np.ndarray, weights
                 around, order = _gaps(ids, firsts, classes ** 2), np.random.default_rng(step).permutation(len(ids))
                 for at in range(0, len(ids), BATCH):
                     use = order[at:at + BATCH]
-                    slope, step = own.gradient(around[:, use], ids[use]), step + 1
-                    mean += 0.1 * (slope - mean)
-                    spread += 0.01 * (slope ** 2 - spread)
-                    own.weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-7)
+                    slopes, step = own.gradient(around[:, use], ids[use]), step + 1
+                    for first in range(0, len(slopes), WEIGHTS):
+                        slope, m, s, w = (x[first:first + WEIGHTS] for x in (slopes, mean, spread, own.weights))
+                        m += 0.1 * (slope - m)
+                        s += 0.01 * (slope ** 2 - s)
+                        w -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-7)
                 n += len(ids)
         if n:
             pieces = np.array_split(own.weights.astype(np.float64) * n, PIECES)

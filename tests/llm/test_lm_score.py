@@ -24,6 +24,21 @@ def test_gradient_and_probabilities():
     assert abs(np.exp(every).sum() - 1) < 1e-6 and CLASSES ** 2 == WORDS
 
 
+def test_parts_and_large_weights_keep_probabilities():
+    rng = np.random.default_rng(4)
+    around, ids = rng.integers(0, WORDS + 1, (len(OFFSETS), 3000)), rng.integers(0, WORDS, 3000)
+    own = Network(Network.initial(rng.integers(0, 9, WORDS)).weights.astype(np.float64))
+    one_part = Network(own.weights, CLASSES)
+    one_part.part = len(ids)
+    assert own.part < len(ids)
+    assert np.allclose(own.log_probabilities(around, ids), one_part.log_probabilities(around, ids), atol=1e-12)
+    assert np.allclose(own.gradient(around, ids), one_part.gradient(around, ids), atol=1e-12)
+
+    large = Network(own.weights.astype(np.float32))
+    large.class_base += 1000  # the same for all classes, so nothing changes, but e to this power doesn't fit
+    assert np.allclose(large.log_probabilities(around, ids), own.log_probabilities(around, ids), atol=1e-3)
+
+
 def test_held_out_documents_fit_better_in_order(spark):
     rng = random.Random(1)
 
